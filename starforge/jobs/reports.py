@@ -461,3 +461,9 @@ UNION ALL
 SELECT 'offices', NULL, NULL, NULL, NULL, phone, addressLine1, addressLine2, city, state, postalCode, country,
        NULL, NULL, officeCode, territory
 FROM offices"""
+
+
+def revenue_by_year_territory(spark, source_dir):
+    """Lines, revenue and profit per order year and sales territory, from the SQL-model star."""
+    _, dims, fact = _fact_sales(spark, source_dir)
+    return R.revenue_by_year_territory(fact, dims["dim_office"])

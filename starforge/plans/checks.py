@@ -163,3 +163,18 @@ def declared_star_tests(fact_sales: DataFrame, dim_customer: DataFrame) -> list[
         Q.Check("not_null_dim_customer_CustomerKey", Q.check_not_null(dim_customer, "CustomerKey")),
         Q.Check("unique_dim_customer_CustomerKey", distinct_dup_keys),
     ]
+
+
+def refresh_rebuild_diff(refreshed: DataFrame, rebuilt: DataFrame, order_headers: DataFrame) -> DataFrame:
+    """Orders whose line count differs between a refreshed and a rebuilt sales fact, with their order date."""
+    r = refreshed.where(F.col("orderNumber").isNotNull()).groupBy("orderNumber").agg(
+        F.count(F.lit(1)).alias("refreshed_rows"))
+    f = rebuilt.where(F.col("orderNumber").isNotNull()).groupBy("orderNumber").agg(
+        F.count(F.lit(1)).alias("rebuilt_rows"))
+    dates = order_headers.groupBy("orderNumber").agg(F.min("orderDate").alias("order_date"))
+    both = r.join(f, "orderNumber", "full").select(
+        "orderNumber", F.coalesce("refreshed_rows", F.lit(0)).alias("refreshed_rows"),
+        F.coalesce("rebuilt_rows", F.lit(0)).alias("rebuilt_rows"))
+    return (both.where(F.col("refreshed_rows") != F.col("rebuilt_rows"))
+            .join(dates, "orderNumber", "left")
+            .select("orderNumber", "order_date", "refreshed_rows", "rebuilt_rows"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starforge.functions.cleaning import restored_integer
 from starforge.functions.dates import intervals_between, month_start
 from starforge.functions.keys import surrogate_key
-from starforge.functions.numeric import safe_divide, width_bucket
+from starforge.functions.numeric import haversine_distance, safe_divide, width_bucket
 from starforge.functions.web import url_host, url_parameter, url_path
 from starforge.operators.joins import lookup, with_scalar
 from starforge.operators.ordered import running_max_before
@@ -292,3 +292,29 @@ def page_url_parts(pages: DataFrame) -> DataFrame:
 
 def top_products_by_lines(orderdetails: DataFrame, k: int = 20) -> DataFrame:
     return top_values(orderdetails, "productCode", k)
+
+
+def customer_office_distance(customers: DataFrame, employees: DataFrame, offices: DataFrame) -> DataFrame:
+    """Distance from each customer to its sales rep's office, in miles and kilometres.
+
+    ``customers`` and ``offices`` carry ``lat`` / ``lon`` columns in degrees.
+    Customers chain to employees on the rep number and to offices on the
+    office code (inner matches; repeats multiply).
+    """
+    c = customers.select("customerNumber", "salesRepEmployeeNumber", F.col("lat").alias("c_lat"),
+                         F.col("lon").alias("c_lon"))
+    e = employees.select(F.col("employeeNumber").alias("__emp"), F.col("officeCode").alias("__emp_office"))
+    o = offices.select("officeCode", F.col("lat").alias("o_lat"), F.col("lon").alias("o_lon"))
+    chain = (c.join(e, F.col("salesRepEmployeeNumber") == F.col("__emp"))
+             .join(o, F.col("__emp_office") == F.col("officeCode")))
+    return chain.select("customerNumber", "officeCode",
+                        haversine_distance("c_lat", "c_lon", "o_lat", "o_lon", "mi").alias("distance_mi"),
+                        haversine_distance("c_lat", "c_lon", "o_lat", "o_lon", "km").alias("distance_km"))
+
+
+def revenue_by_year_territory(fact_sales: DataFrame, dim_office: DataFrame) -> DataFrame:
+    """Lines, revenue and profit of the sales fact per order year and sales territory (NULL groups kept)."""
+    with_territory = lookup(fact_sales, dim_office, "OfficeKey", ["territory"])
+    return (with_territory.groupBy(_year_of_key("OrderDateKey").alias("Year"), "territory")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("totalLineAmount").alias("revenue"),
+                 F.sum("profit").alias("profit")))

@@ -82,9 +82,13 @@ def truncate_reload(spark: SparkSession, df: DataFrame, name: str, location: str
 def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Replace only the partitions that ``df`` holds rows for; other partitions stay."""
     target_cols = spark.table(name).columns
-    (df.select(*target_cols).write
-     .option("partitionOverwriteMode", "dynamic")
-     .insertInto(name, overwrite=True))
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*target_cols).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(key, before)
     return spark.table(name)
 
 
