@@ -18,7 +18,8 @@ from starforge.sources.sinks import replace_rows
 
 # Delimited staging format: pipe-separated, backtick-quoted, NULL and '' both empty.
 STAGE_OPTIONS = {"sep": "|", "quote": "`", "escape": "`", "nullValue": "", "emptyValue": "",
-                 "dateFormat": "yyyy-MM-dd", "header": "false"}
+                 "dateFormat": "yyyy-MM-dd", "header": "false",
+                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def load_csv(spark: SparkSession, path: str, column_types: Mapping[str, str] | None = None,
