@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import decontamination, licenses, mixing, repetition, sharding, simhash, toxicity, warc
+from starforge.llm import decontamination, licenses, mixing, repetition, sharding, simhash, substrings, surrogates, toxicity, warc
 from starforge.session import warehouse_root
 
 SHARDS = 8
@@ -54,6 +54,19 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return simhash.near_duplicate_components(table(spark, source_dir, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier documents hold: sizes and a checksum."""
+    found = substrings.remove_repeated_strings(table(spark, source_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "kept.n_removed", "kept.n_spans",
+                        F.sha2("kept.kept", 256).alias("kept_sha256"))
+
+
+def documents_with_surrogates(spark: SparkSession, source_dir: str, key: str = "change-me") -> DataFrame:
+    """Every document with its personal data replaced by surrogates, and how many there were."""
+    replaced = surrogates.replace_personal_data(table(spark, source_dir, "documents"), key)
+    return replaced.select("doc_id", "text", "n_replaced")
+
+
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Word, line and repetition counts of every document, and whether the quality rules keep it."""
     found = repetition.apply_quality_rules(table(spark, source_dir, "documents"))
