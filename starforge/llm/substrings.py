@@ -34,7 +34,7 @@ PLACE_BITS = np.uint64(28)
 BUCKET_BYTES = 16_000_000
 BLOCK_PIECES = 20_000
 INDEX_PIECES = 1_500
-PIECES_PER_ANCHOR = 2_000
+PIECES_PER_ANCHOR = 20_000
 
 
 def anchors(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -59,73 +59,69 @@ def anchors(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return hashes[place], place
 
 
-def _grouped(order: np.ndarray, hashes: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """For entries in the order of their hashes: whether another document has the same hash."""
-    h, k = hashes[order], keys[order]
-    first = np.flatnonzero(np.concatenate(([True], h[1:] != h[:-1])))
-    many = np.minimum.reduceat(k, first) != np.maximum.reduceat(k, first)
-    return np.repeat(many, np.diff(np.append(first, len(h))))
-
-
 def _lists(values: np.ndarray, ends: np.ndarray, kind) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, kind))
 
 
 def shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
-    """(key, place, hash) of the anchors that stand in more than one document.
+    """(key, place) of the anchors that stand in more than one document.
 
     A batch of texts settles what it can see itself and sends each hash once, so a passage in a third of
-    all documents weighs no more in its bucket than the number of batches.
+    all documents weighs no more in its bucket than the number of batches.  Buckets compare 32 bits of the
+    hash; the few anchors that agree by chance are sorted out with their bytes, later.
     """
+    several = lambda first, n: np.diff(np.append(first, n)) > 1
 
     def send(batches):
         for batch in batches:
-            h, k, p, at = [], [], [], 0
+            h, t, p, at = [], [], [], 0
             for block in text_blocks(batch["text"]):
                 hashes, place = anchors(block)
                 text = block.text_of(place)
                 h.append(hashes)
-                k.append(batch["key"].to_numpy()[at + text])
+                t.append(at + text)
                 p.append(place - block.offsets[text])
                 at += len(block.offsets) - 1
-            if not h or not sum(map(len, h)):
+            if not sum(map(len, h)):
                 continue
-            h, k, p = np.concatenate(h), np.concatenate(k), np.concatenate(p)
+            h, t, p, key = np.concatenate(h), np.concatenate(t), np.concatenate(p), batch["key"].to_numpy()
             order = np.argsort(h)
-            known = _grouped(order, h, k)
-            first = np.concatenate(([True], np.diff(h[order]) != 0))
-            # settled anchors stay with the batch; the first of each hash speaks for it elsewhere
-            for settled, own in ((True, order[known]), (False, order[first])):
-                if not len(own):
-                    continue
-                bucket = (h[own] % np.uint64(buckets)).astype(np.int64) + (buckets if settled else 0)
-                sort = np.argsort(bucket, kind="stable")
-                own, bucket = own[sort], bucket[sort]
-                start = np.flatnonzero(np.diff(bucket, prepend=-1))
-                ends = np.append(start, len(own))
-                spoken = known[first] if not settled else np.ones(len(own), bool)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(bucket[start], pa.int64()), _lists(h[own].view(np.int64), ends, pa.int64()), _lists(k[own], ends, pa.int64()),
-                     _lists(p[own], ends, pa.int32()), _lists(spoken[sort].astype(np.int8), ends, pa.int8())],
-                    names=["bucket", "hashes", "keys", "places", "known"])
+            first = np.flatnonzero(np.concatenate(([True], np.diff(h[order]) != 0)))
+            many = np.minimum.reduceat(t[order], first) != np.maximum.reduceat(t[order], first)
+            known = np.zeros(len(h), bool)
+            known[order] = np.repeat(many, np.diff(np.append(first, len(h))))
+            speaks = np.zeros(len(h), bool)  # the first of each hash speaks for it in its bucket
+            speaks[order[first]] = True
+            for bucket in range(buckets + 1):
+                own = np.flatnonzero(known if bucket == buckets else speaks & (h % np.uint64(buckets) == bucket))
+                if len(own):
+                    one = lambda x, kind: _lists(x, np.array([0, len(x)]), kind)
+                    texts, owner = np.unique(t[own], return_inverse=True)
+                    check = (h[own] >> np.uint64(32)).astype(np.uint32).view(np.int32) if bucket < buckets else np.zeros(0, np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([bucket if bucket < buckets else buckets + int(key[texts[0]]) % buckets]), one(key[texts], pa.int64()),
+                         one(check, pa.int32()), one(owner.astype(np.int16), pa.int16()), one(p[own], pa.int32()), one(known[own].astype(np.int8), pa.int8())],
+                        names=["bucket", "texts", "hashes", "owners", "places", "known"])
 
     def settle(table: pa.Table) -> pa.Table:
         flat = lambda name: np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table[name].chunks])
-        h, k, p, known = flat("hashes"), flat("keys"), flat("places"), flat("known") > 0
+        key = np.concatenate([t.values.to_numpy()[o.values.to_numpy()] for t, o in zip(table["texts"], table["owners"])])
+        place = flat("places")
         if table["bucket"][0].as_py() < buckets:
+            h = flat("hashes")
             order = np.argsort(h)
-            start = np.flatnonzero(np.diff(h[order], prepend=~h[order[0]]))
-            many = np.repeat((np.diff(np.append(start, len(h))) > 1), np.diff(np.append(start, len(h))))
-            found = order[many & ~known[order]]
-            h, k, p = h[found], k[found], p[found]
-        return pa.table({"key": pa.array(k, pa.int64()), "place": pa.array(p, pa.int32()), "hash": pa.array(h, pa.int64())})
+            first = np.flatnonzero(np.concatenate(([True], np.diff(h[order]) != 0)))
+            shared = np.repeat(several(first, len(h)), np.diff(np.append(first, len(h))))
+            found = order[shared & (flat("known")[order] == 0)]
+            key, place = key[found], place[found]
+        return pa.table({"key": pa.array(key, pa.int64()), "place": pa.array(place, pa.int32())})
 
-    sent = texts.mapInArrow(send, "bucket long, hashes array<long>, keys array<long>, places array<int>, known array<tinyint>")
-    return sent.groupBy("bucket").applyInArrow(settle, "key long, place int, hash long")
+    sent = texts.mapInArrow(send, "bucket long, texts array<long>, hashes array<int>, owners array<smallint>, places array<int>, known array<tinyint>")
+    return sent.groupBy("bucket").applyInArrow(settle, "key long, place int")
 
 
 def cut_pieces(texts: DataFrame) -> DataFrame:
-    """(key, id, start, at, hash, piece) for the anchors listed with each text."""
+    """(key, id, start, at, piece) for the anchors listed with each text; ``at`` is the anchor's place in the piece."""
 
     def cut(batches):
         for batch in batches:
@@ -137,10 +133,10 @@ def cut_pieces(texts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(place), batch["key"][i].as_py()), pa.int64()),
                      pa.array(np.full(len(place), batch["id"][i].as_py()), pa.int64()), pa.array(start, pa.int32()),
-                     pa.array((place - start).astype(np.int32)), batch["hashes"][i].values, pa.array([text[a:b] for a, b in zip(start.tolist(), stop.tolist())], pa.binary())],
-                    names=["key", "id", "start", "at", "hash", "piece"])
+                     pa.array((place - start).astype(np.int32)), pa.array([text[a:b] for a, b in zip(start.tolist(), stop.tolist())], pa.binary())],
+                    names=["key", "id", "start", "at", "piece"])
 
-    return texts.mapInArrow(cut, "key long, id long, start int, at int, hash long, piece binary")
+    return texts.mapInArrow(cut, "key long, id long, start int, at int, piece binary")
 
 
 class RunLengthIndex:
@@ -246,13 +242,14 @@ def earlier_strings(pieces: DataFrame, blocks: int) -> DataFrame:
             start = stop
         return pa.table({"piece_key": pa.array(key[chosen], pa.int64()), "offsets": pa.array(offsets, pa.list_(pa.int32()))})
 
-    many = pieces.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
-    met = pieces.join(many, "hash").select("hash", "at", "piece", "first", F.xxhash64("piece").alias("piece_key"), "n")
-    found = (met.where(F.col("n") <= PIECES_PER_ANCHOR).drop("n").groupBy(F.pmod("hash", F.lit(blocks)))
+    crowded = pieces.groupBy("hash").agg(F.count("*").alias("n")).where(F.col("n") > PIECES_PER_ANCHOR).select("hash")
+    crowded = broadcast_if_small(crowded, 16)
+    met = pieces.withColumn("piece_key", F.xxhash64("piece"))
+    found = (met.join(crowded, "hash", "left_anti").groupBy(F.pmod("hash", F.lit(blocks)))
              .applyInArrow(index, "piece_key long, offsets array<int>"))
     # anchors with more pieces: each string by itself
     offset = F.explode(F.sequence(F.lit(0), F.octet_length("piece") - LENGTH)).alias("offset")
-    single = met.where(F.col("n") > PIECES_PER_ANCHOR).select("piece_key", "first", "piece", offset).select(
+    single = met.join(crowded, "hash", "left_semi").select("piece_key", "first", "piece", offset).select(
         "piece_key", "first", "offset", F.expr(f"xxhash64(substring(piece, offset + 1, {LENGTH}))").alias("string"))
     earliest = single.groupBy("string").agg(F.min("first").alias("earliest"))
     rest = (single.join(earliest, "string").where("earliest < first").groupBy("piece_key")
@@ -261,37 +258,65 @@ def earlier_strings(pieces: DataFrame, blocks: int) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(key, spans): the bytes of each text that an earlier document has, as (start, length), overlaps included.
+    """(key, spans): the bytes of each text that an earlier document has, as separate (start, length).
 
     ``key`` is the hash of id and text.  Texts without repeated strings have no row.
     """
     spark = docs.sparkSession
     folder = f"{warehouse_root(spark)}/repeated-strings/{uuid.uuid4().hex}"
     texts = docs.select(F.xxhash64(docs[id_col], docs[text_col]).alias("key"), F.coalesce(docs[id_col].cast("long"), F.lit(2**63 - 1)).alias("id"),
-                        F.coalesce(docs[text_col], F.lit("")).cast("binary").alias("text"))
+                        F.coalesce(docs[text_col], F.lit("")).cast("binary").alias("text")).where(F.octet_length("text") >= LENGTH)
+    # a copy of an earlier document goes whole, and the rest is compared without it
+    whole = [F.xxhash64("text"), F.xxhash64(F.lit(1), "text")]
+    copied = texts.groupBy(whole[0].alias("a"), whole[1].alias("b")).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    copied = broadcast_if_small(copied.where("first_id < last_id").drop("last_id"), 32)
+    marked = texts.join(copied, (whole[0] == F.col("a")) & (whole[1] == F.col("b")), "left")
+    later = F.coalesce(F.col("id") > F.col("first_id"), F.lit(False))
+    span = lambda start, length: F.struct(start.cast("int").alias("start"), length.cast("int").alias("length"))
+    copies = marked.where(later).select("key", F.array(span(F.lit(0), F.octet_length("text"))).alias("spans")).distinct()
+    rest = marked.where(~later).select("key", "id", "text")
+
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shared_anchors(texts.select("key", "text"), 1 + size // BUCKET_BYTES).write.parquet(f"{folder}/anchors")
-    found = spark.read.parquet(f"{folder}/anchors")
-    listed = found.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("place", "hash"))).alias("found"))
-    listed = listed.select("key", F.col("found.place").alias("places"), F.col("found.hash").alias("hashes"))
-    cut_pieces(texts.join(listed, "key")).write.parquet(f"{folder}/pieces")
+    shared_anchors(rest.select("key", "text"), 1 + size // BUCKET_BYTES).write.parquet(f"{folder}/anchors", compression="zstd")
+    listed = spark.read.parquet(f"{folder}/anchors").groupBy("key").agg(F.array_sort(F.collect_set("place")).alias("places"))
+    cut_pieces(rest.join(broadcast_if_small(listed, 40 + 4 * F.size("places"), 48_000_000), "key")).write.parquet(f"{folder}/pieces", compression="zstd")
     held = spark.read.parquet(f"{folder}/pieces")
-    distinct = held.groupBy("hash", "at", "piece").agg(F.min("id").alias("first"))
-    offsets = earlier_strings(distinct, 1 + found.count() // BLOCK_PIECES)
+    anchor = F.expr(f"xxhash64(substring(piece, at + 1, {ANCHOR}))")
+    held.groupBy(anchor.alias("hash"), "at", "piece").agg(F.min("id").alias("first")).write.parquet(f"{folder}/distinct", compression="zstd")
+    distinct = spark.read.parquet(f"{folder}/distinct")
+    offsets = earlier_strings(distinct, 1 + distinct.count() // BLOCK_PIECES)
     firsts = distinct.groupBy(F.xxhash64("piece").alias("piece_key")).agg(F.min("first").alias("first")).join(offsets, "piece_key", "left")
     spots = held.select("key", "id", "start", F.octet_length("piece").alias("length"), F.xxhash64("piece").alias("piece_key")).join(firsts, "piece_key")
-    span = lambda start, length: F.struct(start.cast("int").alias("start"), length.cast("int").alias("length"))
     spans = F.when(F.col("id") > F.col("first"), F.array(span(F.col("start"), F.col("length")))).otherwise(
         F.transform("offsets", lambda o: span(F.col("start") + o, F.lit(LENGTH))))
-    return spots.select("key", F.inline(spans)).groupBy("key").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
+    return spots.where("id > first or offsets is not null").groupBy("key").agg(_union_of_spans()(F.flatten(F.collect_list(spans))).alias("spans")).union(copies)
+
+
+def _union_of_spans():
+    """Function of an array of spans that joins those that overlap or touch."""
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))
+
+    def of_batch(spans: pa.Array) -> pa.Array:
+        out, sizes = [np.zeros((0, 2), np.int64)], [0]
+        for found in spans:
+            start, length = (found.values.field(name).to_numpy().astype(np.int64) for name in ("start", "length"))
+            order = np.argsort(start)
+            start, reach = start[order], np.maximum.accumulate((start + length)[order])
+            first = np.flatnonzero(np.concatenate(([True], start[1:] > reach[:-1])))
+            out.append(np.column_stack((start[first], np.append(reach[first[1:] - 1], reach[-1]) - start[first])))
+            sizes.append(len(first))
+        runs = np.concatenate(out).astype(np.int32)
+        fields = pa.StructArray.from_arrays([pa.array(runs[:, 0]), pa.array(runs[:, 1])], fields=list(kind.value_type))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), fields).cast(kind)
+
+    of_batch.__annotations__ = {"spans": pa.Array, "return": pa.Array}
+    return F.arrow_udf(of_batch, "array<struct<start: int, length: int>>")
 
 
-def _without(text: bytes, start: np.ndarray, length: np.ndarray) -> dict:
-    """The text without the union of the spans, the bytes removed and the number of removed runs."""
-    edges = np.bincount(start, minlength=len(text) + 1) - np.bincount(start + length, minlength=len(text) + 1)
-    gone = np.cumsum(edges[:-1]) > 0
-    return {"kept": np.frombuffer(text, np.uint8)[~gone].tobytes(), "n_removed": int(gone.sum()),
-            "n_spans": int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))}
+def _without(text: bytes, start: list[int], length: list[int]) -> dict:
+    """The text without separate spans, the bytes removed and the number of spans."""
+    ends = [0, *(a + n for a, n in zip(start, length))]
+    return {"kept": b"".join(text[a:b] for a, b in zip(ends, [*start, len(text)])), "n_removed": sum(length), "n_spans": len(start)}
 
 
 def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", out_col: str = "kept") -> DataFrame:
@@ -308,13 +333,13 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
         for text, found in zip(texts, spans):
             text = text.as_py() or b""
             if found.is_valid:
-                out.append(_without(text, found.values.field("start").to_numpy(), found.values.field("length").to_numpy()))
+                out.append(_without(text, found.values.field("start").to_pylist(), found.values.field("length").to_pylist()))
             else:
                 out.append({"kept": text, "n_removed": 0, "n_spans": 0})
         return pa.array(out, kind)
 
     of_batch.__annotations__ = {"texts": pa.Array, "spans": pa.Array, "return": pa.Array}
-    spans = broadcast_if_small(repeated_spans(docs, id_col, text_col).withColumnRenamed("key", "_key"), 400)
+    spans = broadcast_if_small(repeated_spans(docs, id_col, text_col).withColumnRenamed("key", "_key"), 40 + 40 * F.size("spans"))
     joined = docs.join(spans, F.xxhash64(docs[id_col], docs[text_col]) == F.col("_key"), "left")
     removed = F.arrow_udf(of_batch, "kept binary, n_removed long, n_spans long").asNondeterministic()
     return joined.withColumn(out_col, removed(docs[text_col].cast("binary"), F.col("spans"))).drop("_key", "spans")
