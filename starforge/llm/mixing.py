@@ -81,7 +81,10 @@ def source_plan(sized: DataFrame, weights: Sequence[float], max_repeats: int, sh
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
 
     def targets(parts):
-        rows = pd.concat(list(parts), ignore_index=True)
+        parts = list(parts)
+        if not parts:  # no documents
+            return
+        rows = pd.concat(parts, ignore_index=True)
         rows = rows.iloc[sorted(range(len(rows)), key=lambda i: (rows.source[i] is None, (rows.source[i] or "").encode()))]
         weight = np.array([weights[i % len(weights)] for i in range(len(rows))], float)
         rows["target"] = target_sizes(rows.source_size.to_numpy(), weight, max_repeats)
@@ -109,7 +112,10 @@ def source_plan(sized: DataFrame, weights: Sequence[float], max_repeats: int, sh
              .groupBy("source", "last_block").applyInPandas(draw, "source string, last_block long, chosen array<long>"))
 
     def quotas(parts):
-        rows = pd.concat(list(parts), ignore_index=True).sort_values("source", na_position="last", ignore_index=True)
+        parts = list(parts)
+        if not parts:  # no documents
+            return
+        rows = pd.concat(parts, ignore_index=True).sort_values("source", na_position="last", ignore_index=True)
         last_block = rows.last_block.fillna(-1).astype(np.int64)
         counts = split_quotas((rows.passes * rows.blocks + last_block + 1).to_numpy(), shards, seed)
         rows["shard_ends"] = list(np.cumsum(counts, axis=1))
