@@ -202,7 +202,7 @@ def check_recency(df: DataFrame, field: str, datepart: str, interval: int,
         value = F.to_date(value)
         now = F.to_date(now)
     agg = df.groupBy(*group_by).agg(F.max(value).alias(newest_name)) if group_by else \
-        df.agg(F.max(value).alias(newest_name))
+        df.agg(F.max(value).alias(newest_name), F.count("*").alias("__rows")).where("__rows > 0").drop("__rows")
     unit = datepart.upper()
     threshold = F.timestamp_add(unit, F.lit(-interval), now.cast("timestamp_ntz"))
     newest = F.col(newest_name).cast("timestamp_ntz")

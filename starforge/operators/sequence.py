@@ -72,7 +72,8 @@ def assign_sequence_keys(df: DataFrame, order_cols: Sequence[str], name: str,
 
     counts = tagged.groupBy(*group_keys).agg(F.count(F.lit(1)).alias("__sk_cnt"))
     ranged = counts.repartitionByRange(*[F.col(k).asc() for k in group_keys])
-    ranged = ranged.withColumn("__sk_rp", F.spark_partition_id())
+    # two branches read the range partitions, so they are fixed before
+    ranged = ranged.withColumn("__sk_rp", F.spark_partition_id()).checkpoint()
     before_in_range = (
         Window.partitionBy("__sk_rp").orderBy(*group_keys)
         .rowsBetween(Window.unboundedPreceding, -1)

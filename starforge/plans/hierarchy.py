@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from starforge.session import ensure_checkpoint_dir
 
-# Safety bound on reporting-tree depth; a deeper tree raises instead of looping on.
-MAX_LEVELS = 10_000
-
 
 def manager_edges(employees: DataFrame) -> DataFrame:
     """One row per distinct non-NULL employee number with its manager as bigint.
@@ -39,8 +36,6 @@ def reporting_levels(employees: DataFrame) -> DataFrame:
     reached = frontier
     level = 1
     while frontier.limit(1).count() > 0:
-        if level > MAX_LEVELS:
-            raise RuntimeError("reporting tree deeper than MAX_LEVELS")
         level += 1
         nxt = (edges.join(frontier.select(F.col("employeeNumber").alias("manager"), "top_employee"), "manager")
                .select("employeeNumber", F.lit(level).alias("level"), "top_employee"))
@@ -60,12 +55,12 @@ def total_reports(employees: DataFrame) -> DataFrame:
     spark = employees.sparkSession
     ensure_checkpoint_dir(spark)
     edges = manager_edges(employees).checkpoint()
-    direct = (edges.where(F.col("manager").isNotNull()).groupBy("manager")
+    direct = (edges.where(F.col("manager") != F.col("employeeNumber")).groupBy("manager")
               .agg(F.count(F.lit(1)).alias("direct_reports")))
     # remaining nodes with the size of what has been peeled into them so far
     remaining = edges.select("employeeNumber", "manager", F.lit(1).cast("long").alias("size")).checkpoint()
     done = None
-    for _ in range(MAX_LEVELS):
+    while True:  # each round peels a leaf or ends
         has_child = remaining.where(F.col("manager").isNotNull()).select(
             F.col("manager").alias("employeeNumber")).distinct()
         leaves = remaining.join(has_child, "employeeNumber", "left_anti").checkpoint()
@@ -82,7 +77,7 @@ def total_reports(employees: DataFrame) -> DataFrame:
         done = done.checkpoint()
     # loops: label each loop by its smallest member, then share the component size
     label = remaining.select("employeeNumber", "manager", F.col("employeeNumber").alias("label")).checkpoint()
-    for _ in range(MAX_LEVELS):
+    while True:  # labels only fall
         nxt = (label.alias("a").join(label.select(F.col("employeeNumber").alias("m"), F.col("label").alias("ml")),
                                      F.col("a.manager") == F.col("m"), "left")
                .select("employeeNumber", "manager", F.least("label", F.coalesce("ml", "label")).alias("label"))

@@ -72,8 +72,7 @@ def revenue_by_status_month(order_headers: DataFrame, orderdetails: DataFrame) -
 
 def customer_status_pivot(order_headers: DataFrame) -> DataFrame:
     """Orders per customer and status, one column per status."""
-    return pivot(order_headers, ["customerNumber"], "status", PIVOT_STATUSES, agg="sum",
-                 quote_identifiers=False)
+    return pivot(order_headers, ["customerNumber"], "status", {s: s.lower().replace(" ", "_") for s in PIVOT_STATUSES})
 
 
 def product_measures_unpivot(products: DataFrame) -> DataFrame:

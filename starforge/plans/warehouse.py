@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.plans import star
-from starforge.sources.sinks import (create_or_replace, ensure_database, overwrite_partitions,
+from starforge.sources.sinks import (clear_partition, create_or_replace, ensure_database, overwrite_partitions,
                                      replace_rows, table_exists)
 
 ROW_COUNT_SCHEMA = T.StructType([
@@ -169,19 +169,22 @@ def refresh_incremental(orders: DataFrame, raw: dict[str, DataFrame], store: Sta
     in_window = orders.where(F.col("orderDate") >= window_start)
     window_orders = in_window.select("orderNumber").where(F.col("orderNumber").isNotNull()).distinct()
     rebuilt = full.join(window_orders, "orderNumber", "left_semi")
-    # months to rewrite: those of the window, of the rebuilt rows, and of stored rows being replaced
-    touched = (
-        in_window.select(F.trunc("orderDate", "month").alias(star.ORDER_MONTH))
-        .unionByName(rebuilt.select(star.ORDER_MONTH))
-        .unionByName(target.join(window_orders, "orderNumber", "left_semi").select(star.ORDER_MONTH))
-        .distinct()
-    )
-
-    kept = (target.join(touched, target[star.ORDER_MONTH].eqNullSafe(touched[star.ORDER_MONTH]), "left_semi")
-            .join(window_orders, "orderNumber", "left_anti"))
+    # months to rewrite: where the window's orders are now, and where the stored fact has them; few, so
+    # they are listed and the fact is read in those partitions only
+    months = [r[0] for r in orders.join(window_orders, "orderNumber", "left_semi")
+              .select(F.trunc("orderDate", "month").alias(star.ORDER_MONTH))
+              .unionByName(target.join(window_orders, "orderNumber", "left_semi").select(star.ORDER_MONTH)).distinct().collect()]
+    month = F.col(star.ORDER_MONTH)
+    touched = month.isin([m for m in months if m is not None])
+    if None in months:
+        touched = touched | month.isNull()
+    kept = target.where(touched).join(window_orders, "orderNumber", "left_anti")
     new_rows = kept.select(*star.FACT_SALES_COLUMNS, star.ORDER_MONTH).unionByName(
         rebuilt.select(*star.FACT_SALES_COLUMNS, star.ORDER_MONTH))
     stage = staging or store
     staged = stage.recreate("fact_sales_refresh_stage", new_rows, partition_by=[star.ORDER_MONTH])
+    filled = {r[0] for r in staged.select(star.ORDER_MONTH).distinct().collect()}
     overwrite_partitions(spark, staged, store.name("fact_sales"))
+    for emptied in set(months) - filled:
+        clear_partition(spark, store.name("fact_sales"), star.ORDER_MONTH, emptied)
     return store.read("fact_sales").select(*star.FACT_SALES_COLUMNS)

@@ -31,12 +31,13 @@ def load_csv(spark: SparkSession, path: str, column_types: Mapping[str, str] | N
     become NULL when ``empty_as_null``.  Leading spaces and case are kept.
     """
     overrides = dict(column_types or {})
-    header = spark.read.option("header", "true").csv(path).columns
+    quoting = {"header": "true", "escape": '"', "multiLine": "true"}
+    header = spark.read.options(**quoting).csv(path).columns
     if all(c in overrides for c in header):
         ddl = ", ".join(f"`{c}` {overrides[c]}" for c in header)
-        df = spark.read.schema(ddl).option("header", "true").option("mode", "FAILFAST").csv(path)
+        df = spark.read.schema(ddl).options(**quoting).option("mode", "FAILFAST").csv(path)
     else:
-        df = (spark.read.option("header", "true").option("inferSchema", str(infer).lower())
+        df = (spark.read.options(**quoting).option("inferSchema", str(infer).lower())
               .option("mode", "FAILFAST").csv(path))
         df = df.select(*[F.col(f"`{c}`").cast(overrides[c]).alias(c) if c in overrides else F.col(f"`{c}`")
                          for c in df.columns])

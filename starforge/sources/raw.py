@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
 def check_declared(df: DataFrame, table: str) -> DataFrame:
     """Fail when ``df`` lacks a declared column of ``table`` or has it under another type.
 
-    Returns the declared columns in declared order; extra columns are left out.
+    Returns the declared columns in declared order, then the others as they are.
     """
     actual = {f.name: f.dataType for f in df.schema.fields}
     declared = raw_schema(table)
@@ -41,14 +41,14 @@ def check_declared(df: DataFrame, table: str) -> DataFrame:
             )
     if problems:
         raise SchemaMismatch(f"table {table}: " + "; ".join(problems))
-    return df.select(*[F.col(f.name) for f in declared.fields])
+    return df.select(*declared.names, *[F.col(f"`{c}`") for c in df.columns if c not in declared.names])
 
 
 def read_sources(spark: SparkSession, location: str,
                  tables: Iterable[str] = RAW_TABLES, strict: bool = True) -> dict[str, DataFrame]:
     """Scan raw tables under their declared schemas.
 
-    With ``strict`` a table whose columns differ from the declaration is
+    With ``strict`` a table that lacks a declared column or has it under another type is
     rejected (:class:`SchemaMismatch`); otherwise the declared columns are read
     with the declared schema forced on the scan.
     """

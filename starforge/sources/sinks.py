@@ -1,13 +1,14 @@
 """Table sinks: store, replace, truncate-and-reload and partition refresh.
 
 Tables are catalog tables whose files live at an explicit shared location, so
-a job can find them by name and every executor can write them.  Writes go
-through Spark's commit protocol: a stopped job leaves no half-committed files,
-and rerunning the job replaces whatever an earlier attempt left.
+a job can find them by name and every executor can write them.  Rows go
+to a new folder, and the table is switched to it when they are complete, so a
+stopped job leaves the old rows in place.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,39 +35,58 @@ def _writer(df: DataFrame, partition_by: Sequence[str] | None, rebalance: bool):
     return df.write
 
 
+def _write_version(df: DataFrame, location: str, partition_by: Sequence[str] | None, rebalance: bool) -> str:
+    """Write the rows to a new folder under ``location`` and return it."""
+    folder = f"{location.rstrip('/')}/version-{uuid.uuid4().hex}"
+    w = _writer(df, partition_by, rebalance)
+    (w.partitionBy(*partition_by) if partition_by else w).parquet(folder)
+    return folder
+
+
 def create_or_replace(spark: SparkSession, df: DataFrame, name: str, location: str,
                       partition_by: Sequence[str] | None = None, rebalance: bool = True) -> DataFrame:
-    """Drop the table if present, recreate it at ``location`` and fill it with ``df``."""
-    spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
-    w = _writer(df, partition_by, rebalance).mode("overwrite").option("path", location).format("parquet")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.saveAsTable(name)
+    """Fill a new folder under ``location``, then define the table anew on it."""
+    folder = _write_version(df, location, partition_by, rebalance)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    key = "spark.sql.hive.manageFilesourcePartitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # partitions are the folders, so a change of location is one step
+    try:
+        spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
+        spark.sql(f"CREATE TABLE {quote(name)} ({columns}) USING parquet {parts} LOCATION '{folder}'")
+    finally:
+        spark.conf.set(key, before)
     return spark.table(name)
 
 
 def replace_rows(spark: SparkSession, df: DataFrame, name: str, location: str,
                  partition_by: Sequence[str] | None = None, rebalance: bool = True) -> DataFrame:
-    """Empty the table and load ``df``, keeping its definition; create it when missing.
+    """Load ``df`` in place of the table's rows, keeping its definition; create it when missing.
 
-    The rows replace the table in one committed write (``INSERT OVERWRITE``);
-    readers see the old rows or the new ones, and a stopped load is redone by
-    running again.  Columns are matched by name.
+    The rows are written to a new folder and the table is switched to it once they are complete:
+    readers see the old rows or the new ones, and a failed load leaves the old ones.  Earlier
+    folders stay until the owner of the warehouse clears them.  Columns are matched by name.
     """
     if not table_exists(spark, name):
         return create_or_replace(spark, df, name, location, partition_by, rebalance)
-    target_cols = spark.table(name).columns
-    missing = [c for c in target_cols if c not in df.columns]
+    target = spark.table(name).schema.fields
+    missing = [f.name for f in target if f.name not in df.columns]
     if missing:
         raise ValueError(f"rows for {name} lack columns {missing}")
-    ordered = df.select(*target_cols)
-    w = _writer(ordered, partition_by, rebalance)
-    if partition_by:
-        w = w.option("partitionOverwriteMode", "static")
-    w.insertInto(name, overwrite=True)
+    folder = _write_version(df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in target]),
+                            location, partition_by, rebalance)
+    spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
+def _home(spark: SparkSession, name: str) -> str:
+    """The folder that holds the versions of a table."""
+    rows = spark.sql(f"DESCRIBE FORMATTED {quote(name)}").where("col_name = 'Location'").collect()
+    return rows[0].data_type.rsplit("/version-", 1)[0]
+
+
 def truncate_reload(spark: SparkSession, df: DataFrame, name: str, location: str | None = None) -> DataFrame:
     """Reload a table in place: its name, column order, types and properties stay.
 
@@ -76,7 +96,7 @@ def truncate_reload(spark: SparkSession, df: DataFrame, name: str, location: str
         if location is None:
             raise ValueError(f"table {name} does not exist and no location was given")
         return create_or_replace(spark, df, name, location)
-    return replace_rows(spark, df, name, location or "")
+    return replace_rows(spark, df, name, location or _home(spark, name))
 
 
 def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -92,6 +112,13 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str) -> DataF
     return spark.table(name)
 
 
+def clear_partition(spark: SparkSession, name: str, column: str, value) -> None:
+    """Remove all rows of one partition."""
+    part = "NULL" if value is None else f"'{value}'"
+    rest = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in spark.table(name).schema.fields if f.name != column)
+    spark.sql(f"INSERT OVERWRITE {quote(name)} PARTITION (`{column}` = {part}) SELECT {rest} FROM range(0)")
+
+
 def write_path(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
                rebalance: bool = True) -> DataFrame:
     """Overwrite a Parquet dataset at ``path`` and return it read back."""

@@ -18,7 +18,7 @@ def rows(df):
 
 def test_pivot_counts_zero_not_null(spark):
     df = spark.createDataFrame([("S", "red"), ("S", "blue"), ("S", "blue's"), ("M", "red")], "size string, color string")
-    out = reshape.pivot(df, ["size"], "color", ["red", "blue", "blue's"], quote_identifiers=False)
+    out = reshape.pivot(df, ["size"], "color", {"red": "red", "blue": "blue", "blue's": "blues"})
     assert out.columns == ["size", "red", "blue", "blues"]
     assert rows(out) == rows(spark.createDataFrame([("S", 1, 1, 1), ("M", 1, 0, 0)], out.schema))
 
