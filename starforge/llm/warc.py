@@ -158,5 +158,9 @@ def read_captures(spark: SparkSession, path: str, with_payload: bool = True) ->
 
 def with_referred_page(captures: DataFrame) -> DataFrame:
     """Add ``refers_to_page``: the page id of the response that a revisit refers to, else NULL."""
-    pages = captures.where("main.kind = 'response'").select(F.col("capture_id").alias("_capture"), F.col("metadata.page_id").alias("refers_to_page"))
-    return captures.join(pages, captures["main.refers_to"] == pages["_capture"], "left").drop("_capture")
+    pages = captures.where("main.kind = 'response'").select(F.col("capture_id").alias("_capture"), F.col("metadata.page_id").alias("_page"))
+    revisit = F.col("main.kind") == "revisit"
+    # a capture that refers to none looks itself up, so these rows do not meet in one task
+    sought = F.when(revisit, F.col("main.refers_to")).otherwise(F.col("capture_id"))
+    return captures.join(pages, sought == pages["_capture"], "left").withColumn(
+        "refers_to_page", F.when(revisit, F.col("_page"))).drop("_capture", "_page")
