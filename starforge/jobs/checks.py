@@ -252,3 +252,16 @@ def star_variant_payment_diff(spark, source_dir):
     a = star.payments_fact_plan(raw, "elt")
     b = star.payments_fact_plan(raw, "etl")
     return C.star_variant_payment_diff(a, b)
+
+
+def missing_order_line_numbers(spark, source_dir):
+    """Line numbers missing from an order's sequence, a sign of lines lost on the way."""
+    return C.missing_order_line_numbers(raw_tables(spark, source_dir, "orderdetails")["orderdetails"])
+
+
+MISSING_ORDER_LINE_NUMBERS_SQL = """
+SELECT o.orderNumber, n.n AS missing_line_number
+FROM (SELECT orderNumber, max(orderLineNumber) AS h FROM orderdetails
+      WHERE orderNumber IS NOT NULL AND orderLineNumber IS NOT NULL GROUP BY orderNumber) o,
+     LATERAL (SELECT unnest(range(1, o.h + 1)) AS n) n
+WHERE NOT EXISTS (SELECT 1 FROM orderdetails d WHERE d.orderNumber = o.orderNumber AND d.orderLineNumber = n.n)"""

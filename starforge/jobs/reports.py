@@ -467,3 +467,18 @@ def revenue_by_year_territory(spark, source_dir):
     """Lines, revenue and profit per order year and sales territory, from the SQL-model star."""
     _, dims, fact = _fact_sales(spark, source_dir)
     return R.revenue_by_year_territory(fact, dims["dim_office"])
+
+
+def vendors_by_revenue(spark, source_dir):
+    """All product vendors ranked by the revenue of their products."""
+    t = _t(spark, source_dir, "order_headers", "orderdetails", "products")
+    return R.vendors_by_revenue(t["order_headers"], t["orderdetails"], t["products"])
+
+
+VENDORS_BY_REVENUE_SQL = """
+WITH pairs AS (SELECT d.productCode, d.quantityOrdered * d.priceEach AS amount
+               FROM order_headers h JOIN orderdetails d ON h.orderNumber = d.orderNumber),
+     vendors AS (SELECT DISTINCT productCode, productVendor FROM products WHERE productVendor IS NOT NULL),
+     sums AS (SELECT productVendor, round(coalesce(sum(amount), 0), 2) AS revenue
+              FROM pairs LEFT JOIN vendors USING (productCode) GROUP BY productVendor)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, productVendor ASC NULLS LAST) AS INTEGER), productVendor, revenue FROM sums"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.operators import quality as Q
@@ -178,3 +178,11 @@ def refresh_rebuild_diff(refreshed: DataFrame, rebuilt: DataFrame, order_headers
     return (both.where(F.col("refreshed_rows") != F.col("rebuilt_rows"))
             .join(dates, "orderNumber", "left")
             .select("orderNumber", "order_date", "refreshed_rows", "rebuilt_rows"))
+
+
+def missing_order_line_numbers(orderdetails: DataFrame) -> DataFrame:
+    """Line numbers that an order skips between 1 and its highest, from the gaps between neighbours."""
+    lines = orderdetails.where("orderNumber is not null and orderLineNumber >= 1").select("orderNumber", "orderLineNumber").distinct()
+    before = F.lag("orderLineNumber", 1, 0).over(Window.partitionBy("orderNumber").orderBy("orderLineNumber"))
+    gaps = lines.select("orderNumber", "orderLineNumber", before.alias("before")).where("orderLineNumber > before + 1")
+    return gaps.select("orderNumber", F.explode(F.expr("sequence(before + 1, orderLineNumber - 1)")).alias("missing_line_number"))

@@ -317,3 +317,19 @@ def revenue_by_year_territory(fact_sales: DataFrame, dim_office: DataFrame) -> D
     return (with_territory.groupBy(_year_of_key("OrderDateKey").alias("Year"), "territory")
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("totalLineAmount").alias("revenue"),
                  F.sum("profit").alias("profit")))
+
+
+def vendors_by_revenue(order_headers: DataFrame, orderdetails: DataFrame, products: DataFrame) -> DataFrame:
+    """Vendors by the revenue of their products, highest first; a row 'none' when nothing was sold.
+
+    Revenue is summed per product before vendors are looked up, so a frequent product is one row there.
+    Products that are unknown or have no vendor count for the NULL vendor.
+    """
+    sold = order_lines_joined(order_headers, orderdetails).groupBy("productCode").agg(
+        F.coalesce(F.sum("line_amount"), F.lit(0.0)).alias("amount"))
+    vendors = products.where("productVendor is not null").select("productCode", "productVendor").distinct()
+    revenue = sold.join(vendors, "productCode", "left").groupBy("productVendor").agg(F.round(F.sum("amount"), 2).alias("revenue"))
+    order = Window.orderBy(F.col("revenue").desc(), F.col("productVendor").asc_nulls_last())  # one row per vendor
+    ranked = revenue.select(F.row_number().over(order).alias("position"), "productVendor", "revenue")
+    default = order_headers.sparkSession.range(1).select(F.lit(1).alias("position"), F.lit("none").alias("productVendor"), F.lit(0.0).alias("revenue"))
+    return ranked.union(default.join(ranked.limit(1).select(F.lit(1).alias("any")), F.col("position") == F.col("any"), "left_anti"))
