@@ -41,15 +41,10 @@ def approx_order_value_quantiles(spark, source_dir):
 
 
 def sampled_revenue_estimate(spark, source_dir):
-    """Yearly line revenue estimated from a one-percent sample of order lines, scaled up by 100.
-
-    Lines are sampled at the scan, so the join to the order headers reads a
-    hundredth of the lines.
-    """
+    """Yearly line revenue estimated from a one-percent sample of joined order lines, scaled up by 100."""
     t = raw_tables(spark, source_dir, "order_headers", "orderdetails")
-    sample = bernoulli_sample(t["orderdetails"], SAMPLE_FRACTION, SAMPLE_SEED)
-    pairs = order_lines_joined(t["order_headers"], sample).where(F.col("orderDate").isNotNull())
-    return (pairs.groupBy(F.year("orderDate").cast("int").alias("year"))
+    pairs = order_lines_joined(t["order_headers"], t["orderdetails"]).where(F.col("orderDate").isNotNull())
+    return (bernoulli_sample(pairs, SAMPLE_FRACTION, SAMPLE_SEED).groupBy(F.year("orderDate").cast("int").alias("year"))
             .agg(F.count(F.lit(1)).alias("sampled_lines"),
                  (F.coalesce(F.sum("line_amount"), F.lit(0.0)) / SAMPLE_FRACTION).alias("est_revenue")))
 

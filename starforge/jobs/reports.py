@@ -482,3 +482,20 @@ WITH pairs AS (SELECT d.productCode, d.quantityOrdered * d.priceEach AS amount
      sums AS (SELECT productVendor, round(coalesce(sum(amount), 0), 2) AS revenue
               FROM pairs LEFT JOIN vendors USING (productCode) GROUP BY productVendor)
 SELECT CAST(row_number() OVER (ORDER BY revenue DESC, productVendor ASC NULLS LAST) AS INTEGER), productVendor, revenue FROM sums"""
+
+
+def hourly_event_activity(spark, source_dir):
+    """Events, active users and total value for every hour, quiet hours included."""
+    return R.hourly_event_activity(read_table(spark, source_dir, "events"))
+
+
+HOURLY_EVENT_ACTIVITY_SQL = """
+WITH e AS (SELECT *, date_trunc('hour', ts) AS h FROM events WHERE ts IS NOT NULL),
+     g AS (SELECT unnest(generate_series(min(h), max(h), INTERVAL 1 HOUR)) AS h FROM e)
+SELECT g.h, count(e.h), count(DISTINCT user_id), coalesce(sum(value), 0) FROM g LEFT JOIN e ON g.h = e.h GROUP BY g.h"""
+
+
+def product_line_revenue_matrix(spark, source_dir):
+    """Revenue per order month with one column for each product line."""
+    t = _t(spark, source_dir, "order_headers", "orderdetails", "products")
+    return R.product_line_revenue_matrix(t["order_headers"], t["orderdetails"], t["products"])

@@ -46,11 +46,18 @@ def approx_quantiles(values: DataFrame, column: str, quantiles: Sequence[float],
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction``; the same seed and input give the same rows.
+    """Keep each row independently with probability ``fraction``.
 
-    Apply it at the scan, where the row order of each file split is fixed.
+    The draw is a hash of the seed, the row and, for repeated rows, their number, so the same rows give the
+    same sample however they are partitioned.  After a join on one of the columns the count of repeated
+    rows needs no further shuffle.
     """
-    return df.where(F.rand(seed) < F.lit(fraction))
+    block = 10_000  # copies are numbered in blocks, so no array grows with their count
+    copies = df.groupBy(*df.columns).agg(F.count("*").alias("__copies"))
+    blocks = copies.withColumn("__from", F.explode(F.sequence(F.lit(1), "__copies", F.lit(block))))
+    numbered = blocks.withColumn("__copy", F.explode(F.sequence("__from", F.least("__copies", F.col("__from") + block - 1))))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *df.columns, "__copy"), 11) / F.lit(2.0 ** 53)
+    return numbered.where(draw < fraction).select(*df.columns)
 
 
 def frequent_values(df: DataFrame, column: str, min_share: float, share_name: str = "est_share") -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import month_index, month_start
 from starforge.plans.reports import order_lines_joined
+from starforge.session import ensure_checkpoint_dir
 
 # Outcomes counted as a failed order, statuses of orders still open, and of closed ones.
 FAILED_STATUSES = ["Cancelled", "Disputed"]
@@ -36,7 +37,7 @@ def order_features(order_headers: DataFrame, orderdetails: DataFrame, customers:
     heads = (order_headers.where(F.col("orderNumber").isNotNull() & F.col("orderDate").isNotNull())
              .groupBy("orderNumber").agg(F.min("orderDate").alias("orderDate"),
                                          F.min("requiredDate").alias("requiredDate"),
-                                         F.first("status", ignorenulls=True).alias("status"),
+                                         F.min("status").alias("status"),
                                          F.min("customerNumber").alias("customerNumber")))
     lines = (orderdetails.where(F.col("orderNumber").isNotNull()).groupBy("orderNumber")
              .agg(F.count(F.lit(1)).alias("n_lines"),
@@ -66,11 +67,16 @@ FEATURES = ["n_lines", "log_value", "units", "lead_days", "month", "log_credit",
 
 def order_cancellation_model(order_headers: DataFrame, orderdetails: DataFrame, customers: DataFrame,
                              holdout: float = 0.2) -> tuple[DataFrame, float]:
-    """Fit failed-order risk on closed orders; score open orders.  Returns (scores, held-out AUC)."""
-    feats = order_features(order_headers, orderdetails, customers)
+    """Fit failed-order risk on closed orders; score open orders.  Returns (scores, held-out AUC).
+
+    Features are stored once, and a hash of the order number decides which closed orders are held out.
+    """
+    ensure_checkpoint_dir(order_headers.sparkSession)
+    feats = order_features(order_headers, orderdetails, customers).checkpoint()
     closed = (feats.where(F.col("status").isin(CLOSED_STATUSES))
               .withColumn("label", F.col("status").isin(FAILED_STATUSES).cast("double")))
-    train, test = closed.randomSplit([1 - holdout, holdout], seed=SEED)
+    held_out = F.pmod(F.xxhash64(F.lit(SEED), "orderNumber"), F.lit(1000)) < holdout * 1000
+    train, test = closed.where(~held_out), closed.where(held_out)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -92,39 +98,42 @@ def monthly_office_revenue(fact_sales: DataFrame) -> DataFrame:
                                   F.lit("01")))
     return (fact_sales.where(F.col("OrderDateKey").isNotNull())
             .groupBy("OfficeKey", month.alias("month_start"))
-            .agg(F.sum("totalLineAmount").alias("revenue")))
+            .agg(F.sum("totalLineAmount").alias("revenue"), F.max("OrderDateKey").alias("last_key")))
 
 
 def monthly_revenue_forecast(fact_sales: DataFrame, horizon: int = 3) -> DataFrame:
     """Next ``horizon`` months of revenue per office from a least-squares trend over its history.
 
-    Slope and intercept come from grouped sums (n, Σx, Σy, Σxy, Σx²), so the
-    fit is one aggregation; offices with one month of history get a flat line.
+    All offices are forecast for the months after the last one of the fact.  A history runs from the
+    office's first month to the last complete month of the fact; months without revenue count as 0.
+    Sums over the month numbers 0..n-1 have closed forms, so only months with revenue are read.
+    Forecasts below 0 are given as 0, and offices without a complete month have none.
     """
-    hist = monthly_office_revenue(fact_sales).withColumn("x", month_index("month_start").cast("double"))
+    monthly = monthly_office_revenue(fact_sales)
+    newest = F.to_date(F.max("last_key").over(Window.partitionBy()).cast("string"), "yyyyMMdd")  # offices x months
+    hist = monthly.withColumn("newest", newest).withColumn("x", month_index("month_start").cast("double"))
+    complete = month_index("newest") - F.when(F.col("newest") == F.last_day("newest"), 0).otherwise(1)
+    hist = hist.withColumn("last_x", complete.cast("double")).where("x <= last_x")
     hist = hist.withColumn("y", F.coalesce("revenue", F.lit(0.0)))
     stats = hist.groupBy("OfficeKey").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.max("month_start").alias("last_month"), F.max("x").alias("last_x"))
-    den = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(den != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / den).otherwise(F.lit(0.0))
-    fitted = stats.withColumn("slope", slope).withColumn(
-        "intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n"))
-    steps = fitted.select("OfficeKey", "last_month", "last_x", "slope", "intercept", "n",
-                          F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-    x = F.col("last_x") + F.col("step")
-    return steps.select(
-        "OfficeKey",
-        F.add_months("last_month", F.col("step")).alias("month_start"),
-        F.greatest(F.col("intercept") + F.col("slope") * x, F.lit(0.0)).alias("forecast_revenue"),
-        F.col("n").alias("history_months"),
-    )
+        F.min("x").alias("x0"), F.max("last_x").alias("last_x"), F.max("newest").alias("newest"),
+        F.sum("y").alias("sy"), F.sum(F.col("x") * F.col("y")).alias("sxy"))
+    n = F.col("n")
+    mean = (n - 1) / 2
+    spread = n * (n * n - 1) / 12
+    slope = F.when(n > 1, (F.col("sxy") - F.col("x0") * F.col("sy") - mean * F.col("sy")) / spread).otherwise(0.0)
+    fitted = stats.withColumn("n", F.col("last_x") - F.col("x0") + 1).withColumn("slope", slope)
+    steps = fitted.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+    month = F.add_months(month_start("newest"), F.col("step"))
+    ahead = month_index(month) - F.col("x0") - mean
+    return steps.select("OfficeKey", month.alias("month_start"),
+                        F.greatest(F.col("sy") / n + F.col("slope") * ahead, F.lit(0.0)).alias("forecast_revenue"),
+                        n.cast("long").alias("history_months"))
 
 
 def customer_segment_features(customers: DataFrame, order_headers: DataFrame, orderdetails: DataFrame,
                               payments: DataFrame, as_of: dt.date = SEGMENT_AS_OF) -> DataFrame:
-    """Frequency, recency, value and credit use per distinct customer number."""
+    """Frequency, recency (NULL without an order), value and credit use per distinct customer number."""
     pairs = order_lines_joined(order_headers, orderdetails).where(F.col("customerNumber").isNotNull())
     per = pairs.groupBy("customerNumber").agg(
         F.count_distinct("orderNumber").alias("orders"), F.max("orderDate").alias("last_order"),
@@ -137,19 +146,23 @@ def customer_segment_features(customers: DataFrame, order_headers: DataFrame, or
     return f.select(
         "customerNumber",
         F.coalesce("orders", F.lit(0)).cast("double").alias("frequency"),
-        F.coalesce(F.datediff(F.lit(as_of), "last_order"), F.lit(9999)).cast("double").alias("recency_days"),
+        F.datediff(F.lit(as_of), "last_order").cast("double").alias("recency_days"),
         F.coalesce("revenue", F.lit(0.0)).alias("monetary"),
         F.coalesce(F.try_divide(outstanding, F.col("credit_limit")), F.lit(0.0)).alias("credit_use"),
     )
 
 
 def customer_segments(features: DataFrame, k: int = 4) -> DataFrame:
-    """k-means segments over standardized (log) behaviour features, with a readable label per segment."""
+    """k-means segments over standardized (log) behaviour features, with a readable label per segment.
+
+    Customers without an order are grouped as if their last one were the oldest of all.
+    """
+    recency = F.coalesce("recency_days", features.agg(F.max("recency_days")).scalar(), F.lit(0.0))
     prepared = features.select(
         "customerNumber", "frequency", "recency_days", "monetary", "credit_use",
-        F.log1p("frequency").alias("f1"), F.log1p("recency_days").alias("f2"),
+        F.log1p("frequency").alias("f1"), F.log1p(F.greatest(recency, F.lit(0.0))).alias("f2"),
         F.log1p(F.greatest("monetary", F.lit(0.0))).alias("f3"),
-        F.greatest(F.least("credit_use", F.lit(10.0)), F.lit(-10.0)).alias("f4"))
+        (F.signum("credit_use") * F.log1p(F.abs("credit_use"))).alias("f4"))
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=["f1", "f2", "f3", "f4"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -159,7 +172,7 @@ def customer_segments(features: DataFrame, k: int = 4) -> DataFrame:
     profile = assigned.groupBy("segment").agg(F.avg("monetary").alias("__m"), F.avg("recency_days").alias("__r"))
     rank = Window.orderBy(F.col("__m").desc())
     label = F.concat(F.lit("value_rank_"), F.row_number().over(rank).cast("string"),
-                     F.when(F.col("__r") > 365, F.lit("_lapsed")).otherwise(F.lit("_active")))
+                     F.when(F.col("__r") <= 365, F.lit("_active")).otherwise(F.lit("_lapsed")))
     named = profile.select("segment", label.alias("segment_label"))
     return (assigned.join(F.broadcast(named), "segment")
             .select("customerNumber", F.col("segment").cast("int").alias("segment"), "segment_label",

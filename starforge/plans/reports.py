@@ -333,3 +333,32 @@ def vendors_by_revenue(order_headers: DataFrame, orderdetails: DataFrame, produc
     ranked = revenue.select(F.row_number().over(order).alias("position"), "productVendor", "revenue")
     default = order_headers.sparkSession.range(1).select(F.lit(1).alias("position"), F.lit("none").alias("productVendor"), F.lit(0.0).alias("revenue"))
     return ranked.union(default.join(ranked.limit(1).select(F.lit(1).alias("any")), F.col("position") == F.col("any"), "left_anti"))
+
+
+def hourly_event_activity(events: DataFrame) -> DataFrame:
+    """Events, distinct users and total value of every hour from the first to the last event."""
+    ts = F.col("ts").cast("timestamp_ntz")
+    timed = events.where("ts is not null").select(
+        (ts - F.make_dt_interval(mins=F.minute(ts), secs=F.expr("extract(second from cast(ts as timestamp_ntz))"))).alias("hour_start"),
+        "user_id", "value")
+    active = timed.groupBy("hour_start").agg(F.count("*").alias("event_count"), F.count_distinct("user_id").alias("users"),
+                                             F.sum("value").alias("total_value"))
+    hours = (timed.agg(F.min("hour_start").alias("a"), F.max("hour_start").alias("b")).where("a is not null")
+             .select(F.explode(F.expr("sequence(a, b, interval 1 hour)")).alias("hour_start")))
+    return hours.join(active, "hour_start", "left").na.fill(0)
+
+
+def product_line_revenue_matrix(order_headers: DataFrame, orderdetails: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue per order month, one column for each product line in the data.
+
+    Lines that differ in case or outer spaces share a column; products that are unknown or have no line
+    count for ``no_line``.
+    """
+    name = F.regexp_replace(F.lower(F.trim("productLine")), "[^a-z0-9]+", "_")
+    lines = products.where("productCode is not null").groupBy("productCode").agg(F.min(name).alias("line"))
+    sold = (order_lines_joined(order_headers, orderdetails).groupBy("productCode", month_start("orderDate").alias("order_month"))
+            .agg(F.coalesce(F.sum("line_amount"), F.lit(0.0)).alias("revenue")))
+    by_line = (sold.join(lines, "productCode", "left").groupBy("order_month", F.coalesce("line", F.lit("no_line")).alias("line"))
+               .agg(F.sum("revenue").alias("revenue")))
+    found = [r[0] for r in lines.select(F.coalesce("line", F.lit("no_line")).alias("line")).distinct().collect()]
+    return pivot(by_line, ["order_month"], "line", sorted({*found, "no_line"}), then_value=F.col("revenue"), else_value=0.0)

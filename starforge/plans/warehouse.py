@@ -174,17 +174,54 @@ def refresh_incremental(orders: DataFrame, raw: dict[str, DataFrame], store: Sta
     months = [r[0] for r in orders.join(window_orders, "orderNumber", "left_semi")
               .select(F.trunc("orderDate", "month").alias(star.ORDER_MONTH))
               .unionByName(target.join(window_orders, "orderNumber", "left_semi").select(star.ORDER_MONTH)).distinct().collect()]
-    month = F.col(star.ORDER_MONTH)
-    touched = month.isin([m for m in months if m is not None])
-    if None in months:
-        touched = touched | month.isNull()
-    kept = target.where(touched).join(window_orders, "orderNumber", "left_anti")
-    new_rows = kept.select(*star.FACT_SALES_COLUMNS, star.ORDER_MONTH).unionByName(
-        rebuilt.select(*star.FACT_SALES_COLUMNS, star.ORDER_MONTH))
-    stage = staging or store
-    staged = stage.recreate("fact_sales_refresh_stage", new_rows, partition_by=[star.ORDER_MONTH])
+    kept = _in_months(target, months).join(window_orders, "orderNumber", "left_anti")
+    return _rewrite_months(store, kept, rebuilt, months, staging or store)
+
+
+def _in_months(fact: DataFrame, months: list) -> DataFrame:
+    """Rows of the stored fact in the listed order months; only their partitions are read."""
+    touched = F.col(star.ORDER_MONTH).isin([m for m in months if m is not None])
+    return fact.where(touched | F.col(star.ORDER_MONTH).isNull() if None in months else touched)
+
+
+def _rewrite_months(store: StarStore, kept: DataFrame, rebuilt: DataFrame, months: list, stage: StarStore) -> DataFrame:
+    """Stage the new rows of the listed months, then put them in place of the stored ones."""
+    columns = [*star.FACT_SALES_COLUMNS, star.ORDER_MONTH]
+    staged = stage.recreate("fact_sales_refresh_stage", kept.select(*columns).unionByName(rebuilt.select(*columns)),
+                            partition_by=[star.ORDER_MONTH])
     filled = {r[0] for r in staged.select(star.ORDER_MONTH).distinct().collect()}
-    overwrite_partitions(spark, staged, store.name("fact_sales"))
+    overwrite_partitions(store.spark, staged, store.name("fact_sales"))
     for emptied in set(months) - filled:
-        clear_partition(spark, store.name("fact_sales"), star.ORDER_MONTH, emptied)
+        clear_partition(store.spark, store.name("fact_sales"), star.ORDER_MONTH, emptied)
     return store.read("fact_sales").select(*star.FACT_SALES_COLUMNS)
+
+
+def backfill_orders(raw: dict[str, DataFrame], store: StarStore) -> DataFrame:
+    """Replace the stored rows of every order that differs from a full rebuild; return the whole fact.
+
+    Orders are compared by row count and sum of row hashes, so repeated, missing, outdated and vanished
+    rows all show.  Only the order months of differing orders are rewritten; without any, nothing is.
+    """
+    dims = build_star(raw, store, "elt", tables=DIMENSIONS)
+    full = star.fact_sales(raw["order_headers"], raw["orderdetails"], dims["dim_product"], dims["dim_customer"],
+                           dims["dim_employee"], dims["dim_date"], "elt", keep_order_month=True)
+    if not store.exists("fact_sales"):
+        return store.store("fact_sales", full, partition_by=[star.ORDER_MONTH]).select(*star.FACT_SALES_COLUMNS)
+    rebuilt = store.recreate("fact_sales_rebuilt", full, partition_by=[star.ORDER_MONTH])
+    target = store.read("fact_sales")
+    columns = [*star.FACT_SALES_COLUMNS, star.ORDER_MONTH]
+    row = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]).cast("decimal(20,0)")
+
+    def side(fact: DataFrame, sign: int) -> DataFrame:
+        return fact.select("orderNumber", F.lit(sign).alias("n"), (row * sign).alias("digest"))
+
+    differing = (side(rebuilt, 1).unionByName(side(target, -1)).groupBy("orderNumber")
+                 .agg(F.sum("n").alias("n"), F.sum("digest").alias("digest")).where("n != 0 or digest != 0"))
+    differing = store.recreate("fact_sales_differing_orders", differing.select(F.col("orderNumber").alias("differs")))
+    same = F.col("orderNumber").eqNullSafe(F.col("differs"))
+    months = [r[0] for r in rebuilt.select("orderNumber", star.ORDER_MONTH).unionByName(target.select("orderNumber", star.ORDER_MONTH))
+              .join(differing, same, "left_semi").select(star.ORDER_MONTH).distinct().collect()]
+    if not months:
+        return target.select(*star.FACT_SALES_COLUMNS)
+    kept = _in_months(target, months).join(differing, same, "left_anti")
+    return _rewrite_months(store, kept, rebuilt.join(differing, same, "left_semi"), months, store)

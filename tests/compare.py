@@ -10,7 +10,7 @@ import duckdb
 from starforge.sources.schemas import RAW_TABLES
 
 
-def duck_connection(source_dir: str, extra: tuple[str, ...] = ("pages",)) -> duckdb.DuckDBPyConnection:
+def duck_connection(source_dir: str, extra: tuple[str, ...] = ("pages", "events", "customer_extracts")) -> duckdb.DuckDBPyConnection:
     """DuckDB connection with the raw tables of ``source_dir`` as views under their names."""
     con = duckdb.connect()
     for t in RAW_TABLES + tuple(extra):
