@@ -35,6 +35,7 @@ BUCKET_BYTES = 16_000_000
 BLOCK_PIECES = 20_000
 INDEX_PIECES = 1_500
 PIECES_PER_ANCHOR = 20_000
+PLACES_COMPARED = 8
 
 
 def anchors(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -66,11 +67,13 @@ def _lists(values: np.ndarray, ends: np.ndarray, kind) -> pa.Array:
 def shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
     """(key, place) of the anchors that stand in more than one document.
 
-    A batch of texts settles what it can see itself and sends each hash once, so a passage in a third of
-    all documents weighs no more in its bucket than the number of batches.  Buckets compare 32 bits of the
-    hash; the few anchors that agree by chance are sorted out with their bytes, later.
+    A batch of texts settles what it can see itself.  A hash that several of its texts have is sent to be
+    compared once; one that a single text has is sent with every place, as any of them may repeat another
+    document.  A text with more than PLACES_COMPARED places of a hash keeps them all without comparison, so
+    a passage in a third of all documents weighs no more in its bucket than a few places a batch.  Buckets
+    compare 32 bits of the hash; anchors that agree by chance, or stand in one document only, are sorted out
+    with their bytes, later.
     """
-    several = lambda first, n: np.diff(np.append(first, n)) > 1
 
     def send(batches):
         for batch in batches:
@@ -87,11 +90,12 @@ def shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
             h, t, p, key = np.concatenate(h), np.concatenate(t), np.concatenate(p), batch["key"].to_numpy()
             order = np.argsort(h)
             first = np.flatnonzero(np.concatenate(([True], np.diff(h[order]) != 0)))
-            many = np.minimum.reduceat(t[order], first) != np.maximum.reduceat(t[order], first)
+            places = np.diff(np.append(first, len(h)))
+            many = (np.minimum.reduceat(t[order], first) != np.maximum.reduceat(t[order], first)) | (places > PLACES_COMPARED)
             known = np.zeros(len(h), bool)
-            known[order] = np.repeat(many, np.diff(np.append(first, len(h))))
-            speaks = np.zeros(len(h), bool)  # the first of each hash speaks for it in its bucket
-            speaks[order[first]] = True
+            known[order] = np.repeat(many, places)
+            speaks = ~known
+            speaks[order[first]] = True  # the first of a known hash speaks for it in its bucket
             for bucket in range(buckets + 1):
                 own = np.flatnonzero(known if bucket == buckets else speaks & (h % np.uint64(buckets) == bucket))
                 if len(own):
@@ -111,8 +115,8 @@ def shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
             h = flat("hashes")
             order = np.argsort(h)
             first = np.flatnonzero(np.concatenate(([True], np.diff(h[order]) != 0)))
-            shared = np.repeat(several(first, len(h)), np.diff(np.append(first, len(h))))
-            found = order[shared & (flat("known")[order] == 0)]
+            shared = np.minimum.reduceat(key[order], first) != np.maximum.reduceat(key[order], first)
+            found = order[np.repeat(shared, np.diff(np.append(first, len(h)))) & (flat("known")[order] == 0)]
             key, place = key[found], place[found]
         return pa.table({"key": pa.array(key, pa.int64()), "place": pa.array(place, pa.int32())})
 

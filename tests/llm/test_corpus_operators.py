@@ -103,9 +103,7 @@ def test_components_of_a_long_chain_and_no_links(spark):
     assert connected_components(chain.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("per_anchor", [1, 20_000])
-def test_repeated_strings_are_removed_like_brute_force(docs, monkeypatch, per_anchor):
-    monkeypatch.setattr(substrings, "PIECES_PER_ANCHOR", per_anchor)
+def check_repeats_removed(docs):
     rows, first = rows_of(docs), {}
     number = lambda d: 2**63 - 1 if d is None else d
     for d, text in sorted(rows, key=lambda r: number(r[0])):
@@ -121,6 +119,20 @@ def test_repeated_strings_are_removed_like_brute_force(docs, monkeypatch, per_an
     assert sorted((number(r.doc_id), bytes(r.kept.kept), r.kept.n_removed, r.kept.n_spans) for r in got.collect()) == sorted(want)
 
 
+@pytest.mark.parametrize("per_anchor", [1, 20_000])
+def test_repeated_strings_are_removed_like_brute_force(docs, monkeypatch, per_anchor):
+    monkeypatch.setattr(substrings, "PIECES_PER_ANCHOR", per_anchor)
+    check_repeats_removed(docs)
+
+
+@pytest.mark.parametrize("copies", [2, 30])
+def test_every_copy_of_an_earlier_passage_goes_from_a_text_in_another_partition(spark, copies):
+    passage = prose(25, 600)
+    again = " ".join(f"{prose(15, 610 + i)} {passage}" for i in range(copies))
+    rows = [(1, f"{prose(20, 601)} {passage} {prose(20, 602)}"), (2, again), (3, prose(90, 603) * 2)]
+    check_repeats_removed(spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(3, "doc_id"))
+
+
 def test_benchmark_items_are_found_with_changed_words(spark, docs):
     item = prose(30, 500).split()
     changed = list(item)
