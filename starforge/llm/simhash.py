@@ -97,6 +97,12 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, bucket_siz
     return links.select("link.a", "link.b")
 
 
+def _grouped_fingerprints(nodes: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
+    """``nodes``, one row for each fingerprint ``fp``, with the ``root`` that all fingerprints of a group share."""
+    roots = connected_components(fingerprint_links(nodes.select("fp"), max_distance, bucket_size))
+    return nodes.join(roots, nodes["fp"] == roots["node"], "left").select(*nodes.columns, F.coalesce("component", "fp").alias("root"))
+
+
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                               shingle_words: int = 3, max_distance: int = 3, bucket_size: int = 4096) -> DataFrame:
     """(id, fingerprint, component_id) for every row; component_id is the smallest id reachable over links.
@@ -108,24 +114,27 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     ensure_checkpoint_dir(docs.sparkSession)
     prints = docs.select(docs[id_col].alias("id"), simhash(docs[text_col], shingle_words).alias("fp")).checkpoint()
     nodes = prints.groupBy("fp").agg(F.min("id").alias("first_id")).checkpoint()
-    roots = connected_components(fingerprint_links(nodes.select("fp"), max_distance, bucket_size))
-    rooted = nodes.join(roots, nodes["fp"] == roots["node"], "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("root"))
+    rooted = _grouped_fingerprints(nodes, max_distance, bucket_size)
     named = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
     return prints.join(named.select("fp", "component_id"), "fp").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """The row with the smallest id of each near-duplicate group, with all its columns.
+                         shingle_words: int = 3, max_distance: int = 3, bucket_size: int = 4096) -> DataFrame:
+    """One row of each near-duplicate group, with all its columns: the one with the smallest id.
 
-    Of several rows with that id one stays.  Rows with a NULL id stay only where a whole group has none.
+    Rows with a NULL id come after all others, and rows that share an id are told apart by their texts,
+    so every group keeps a row, whatever ids it has.
     """
-    groups = near_duplicate_components(docs, id_col, text_col, shingle_words, max_distance)
-    kept = groups.where(F.col("component_id").eqNullSafe(F.col(id_col))).select(F.col(id_col).alias("_kept")).distinct()
-    found = docs.join(kept, docs[id_col].eqNullSafe(kept["_kept"]), "left_semi")
-    repeated = groups.groupBy(F.col(id_col).alias("_repeated")).count().where("count > 1").drop("count")
-    once = found.join(repeated, found[id_col].eqNullSafe(repeated["_repeated"]), "left_anti")
-    again = found.join(repeated, found[id_col].eqNullSafe(repeated["_repeated"]), "left_semi")
-    return once.unionByName(again.dropDuplicates([id_col]))
+    ensure_checkpoint_dir(docs.sparkSession)
+    text_hash = F.xxhash64(docs[text_col])
+    prints = docs.select(docs[id_col].alias("_id"), text_hash.alias("_hash"), simhash(docs[text_col], shingle_words).alias("fp")).checkpoint()
+    nodes = prints.groupBy("fp").agg(F.min(F.struct(F.col("_id").isNull().alias("unnamed"), "_id", "_hash")).alias("first")).checkpoint()
+    kept = _grouped_fingerprints(nodes, max_distance, bucket_size).groupBy("root").agg(F.min("first").alias("first")).select("first._id", "first._hash")
+    is_row = lambda rows: docs[id_col].eqNullSafe(rows["_id"]) & (text_hash == rows["_hash"])
+    found = docs.join(kept, is_row(kept), "left_semi")
+    repeated = prints.groupBy("_id", "_hash").count().where("count > 1").drop("count")
+    once = found.join(repeated, is_row(repeated), "left_anti")
+    again = found.join(repeated, is_row(repeated), "left_semi")
+    return once.unionByName(again.dropDuplicates([id_col, text_col]))

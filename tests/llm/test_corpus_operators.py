@@ -84,7 +84,14 @@ def test_near_duplicates_equal_brute_force(docs, bucket_size):
     order = lambda x: (x[0] is None, x)
     assert sorted(map(tuple, got), key=order) == sorted(((d, f"{p:016x}", least[g]) for (d, _), p, g in zip(rows, prints, group)), key=order)
     kept = simhash.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(least.values()))
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(least.values())
+
+
+def test_one_row_of_each_near_duplicate_group_stays_whatever_its_id(spark):
+    a, b, c, d, e = (prose(80, 700 + i) for i in range(5))
+    rows = [(None, a), (None, b), (None, b), (None, c), (1, c), (2, d), (3, d), (3, e), (3, e)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(rows_of(kept), key=repr) == sorted([(None, a), (None, b), (1, c), (2, d), (3, e)], key=repr)
 
 
 def test_fingerprints_one_to_three_bits_apart_are_linked(spark):
