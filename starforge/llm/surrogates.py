@@ -1,7 +1,7 @@
 """Replace personal data by surrogates that look alike and stay apart.
 
-E-mail addresses, telephone and card numbers, IP addresses, secret hex keys and names after a title
-are found by patterns.  Each gets a surrogate from a keyed hash: digits for digits, letters of the same
+E-mail addresses, telephone, card and social security numbers, IP addresses, secret keys and access
+tokens, and names after a title are found by patterns; names without a title are not.  Each gets a surrogate from a keyed hash: digits for digits, letters of the same
 case for letters, valid octets for IP addresses, and for persons a name of the same gender and script.
 The same entity has the same surrogate in every text (coreference), and a person keeps the new surname
 whether or not the given name is there.  Surrogates are checked over the whole corpus: where two
@@ -19,15 +19,26 @@ from starforge.session import ensure_checkpoint_dir
 
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Mme|Madame|Señora|Sra|Госпожа"
 MALE_TITLES = "Mr|Sir|Herr|Monsieur|Señor|Sr|Господин"
+TITLES = rf"(?:(?:{FEMALE_TITLES}|{MALE_TITLES}|Mx|Dr|Dra|Doctor|Prof|Professor|Доктор|Профессор)\.? )+"
+PARTICLES = "(?:(?:van|von|vom|zu|der|den|de|del|della|di|da|dos|du|la|le|al|bin) )*"
+NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:[-'’]?\p{Lu}\p{Ll}+)*"
+INITIALS = r"(?:\p{Lu}\. )*"
+HEX = "[0-9A-Fa-f]{1,4}"
+TOKEN_START = "gh[opsru]_|github_pat_|glpat-|hf_|sk-|sk_live_|sk_test_|xox[abprs]-|AKIA|ASIA|AIza|eyJ"
 
 #: What counts as personal data, by kind.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
-    "phone": r"(?<![\d+])\+?\d{0,3}[ .-]?\(\d{2,4}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
-    "card": r"(?<!\d)\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)",
+    "ipv6": rf"(?<![\w:.])(?=[0-9A-Fa-f]{{0,4}}:)(?=[A-Fa-f:]*\d)(?:(?:{HEX}:){{7}}{HEX}|(?:{HEX}:){{1,6}}(?::{HEX}){{1,6}}|::{HEX}(?::{HEX}){{0,6}}|(?:{HEX}:){{1,7}}:)(?![\w:])",
+    "phone": r"(?<![\d+])\+?\d{0,3}[ .-]?\(\d{2,4}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
+             r"|(?<![\w.+-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])|(?<![\w.+-])0\d(?:[ .-]\d{2}){4}(?![\w-])|(?<![\w.+-])0\d{2,4}[ /-]\d{6,8}(?![\w-])",
+    "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
+    "card": r"(?<!\d)\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)|(?<![\w.-])3[47]\d{2}[ -]?\d{6}[ -]?\d{5}(?![\w-])",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{40}|[0-9A-F]{40}|[0-9a-f]{64}|[0-9a-f]{32})(?![0-9A-Za-z])",
-    "person": rf"\b(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})",
+    "token": rf"(?<![\w-])(?:(?:{TOKEN_START})[\w-]{{16,}}+(?:\.[\w-]{{8,}}+)*"
+             r"|(?=\w{32})(?=[A-Za-z_]*\d)(?=[a-z\d_]*[A-Z])(?=[A-Z\d_]*[a-z])\w{32,128}+(?![\w-]))",
+    "person": rf"(?<![\p{{L}}\d_]){TITLES}{INITIALS}{PARTICLES}{NAME}(?: {INITIALS}{PARTICLES}{NAME})?(?!\p{{L}})",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -70,10 +81,14 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
             _pick(GIVEN[script, "m"], seed, given, attempt))
         return F.concat_ws(" ", words[0], F.when(F.size(words) > 2, first), F.initcap(F.concat(part(1), part(2), part(3), part(4))))
 
+    digest = F.sha2(F.concat_ws("|", seed, entity, attempt.cast("string")).cast("binary"), 256)
+    token_start = F.regexp_extract(entity, f"^(?:{TOKEN_START})", 0)
     is_ = lambda kind: entity.rlike(f"^(?:{PATTERNS[kind]})$")
     return (F.when(is_("email"), F.concat(_same_shape(F.regexp_extract(entity, r"^(.*)\.", 1), key, attempt), F.regexp_extract(entity, r"\.[^.]*$", 0)))
             .when(is_("ip"), F.concat_ws(".", *map(octet, range(4))))
+            .when(is_("ipv6"), F.regexp_replace(F.substring(digest, 1, 32), "(.{4})(?=.)", "$1:"))
             .when(is_("secret"), F.when(entity.rlike("[A-F]"), F.upper(hexes)).otherwise(hexes))
+            .when(is_("token"), F.concat(token_start, _same_shape(F.substring(entity, F.length(token_start) + 1, F.length(entity)), key, attempt)))
             .when(is_("person"), F.when(entity.rlike(r"\p{IsCyrillic}"), person("cyrillic")).otherwise(person("latin")))
             .otherwise(_same_shape(entity, key, attempt)))
 

@@ -209,6 +209,18 @@ def test_surrogates_keep_shape_identity_and_distinctness(spark, docs):
     assert plain == sorted(map(repr, rows_of(docs)))
 
 
+def test_common_forms_of_personal_data_are_replaced(spark):
+    # invented numbers, addresses, tokens and persons
+    private = ["212-555-0199", "1 212 555 0199", "01 99 00 12 34", "123-45-6789", "2001:db8::8a2e:370:7334", "2001:db8:0:1:1:1:1:1", "3700 123456 12345",
+               "370012345612345", "ghp_" + "a1B2" * 9, "AKIA" + "EXAMPLE1" * 2, "aB3" * 12, "Dr. Ada Quill", "Mr McDonald", "Mrs O'Brien", "Prof. Dr. Jan van der Quill",
+               "Ms Smith-Quill", "Mr J. Quill"]
+    plain = ["at 12:30:45", "std::vector", "2024-01-15", "pages 100-200", "version 1.2.3", "a_long_name_of_a_function_in_code", "Dr. no"]
+    table = spark.createDataFrame([(i, f"see {x}, then go") for i, x in enumerate(private + plain)], "doc_id long, text string")
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(table, "k").collect()}
+    assert [x for i, x in enumerate(private) if got[i].n_replaced != 1 or x in got[i].text or not re.fullmatch("see .*, then go", got[i].text)] == []
+    assert [x for i, x in enumerate(plain, len(private)) if got[i].n_replaced] == []
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     phones = spark.createDataFrame([(f"(12) 345-{i:04d}",) for i in range(300)], "entity string")
     names = spark.createDataFrame([(f"Mr X{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}",) for i in range(600)], "entity string")
