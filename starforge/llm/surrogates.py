@@ -5,7 +5,8 @@ tokens, and names after a title are found by patterns; names without a title are
 case for letters, valid octets for IP addresses, and for persons a name of the same gender and script.
 The same entity has the same surrogate in every text (coreference), and a person keeps the new surname
 whether or not the given name is there.  Surrogates are checked over the whole corpus: where two
-entities share one, or one is somebody's real data, a new one is drawn.
+entities share one, or one is somebody's real data, a new one is drawn.  For persons this is done by
+surname and by given name, and every form of a name is built from those.
 
 Everything is a DataFrame expression.
 """
@@ -40,6 +41,8 @@ PATTERNS = {
              r"|(?=\w{32})(?=[A-Za-z_]*\d)(?=[a-z\d_]*[A-Z])(?=[A-Z\d_]*[a-z])\w{32,128}+(?![\w-]))",
     "person": rf"(?<![\p{{L}}\d_]){TITLES}{INITIALS}{PARTICLES}{NAME}(?: {INITIALS}{PARTICLES}{NAME})?(?!\p{{L}})",
 }
+#: Title, given names or initials, and surname of a person.
+PERSON_PARTS = rf"^({TITLES})(.*?) ?({PARTICLES}\S+)$"
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 #: Given names by script and gender, and syllables that make surnames, for surrogates.
@@ -55,6 +58,10 @@ SYLLABLES = {
 }
 
 
+#: What stands before the parts of names where they are given surrogates of their own.
+SURNAME, FEMALE, MALE = "surname ", "female ", "male "
+
+
 def _pick(values: list[str], *seed: Column) -> Column:
     return F.element_at(F.array(*map(F.lit, values)), (F.pmod(F.xxhash64(*seed), F.lit(len(values))) + 1).cast("int"))
 
@@ -68,39 +75,61 @@ def _same_shape(entity: Column, key: str, attempt: Column) -> Column:
 
 
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
-    """The surrogate that the secret key and the number of earlier attempts give an entity."""
+    """The surrogate that the secret key and the number of earlier attempts give an entity or a part of a name.
+
+    Names grow longer with each attempt, so there are always enough of them.
+    """
     seed = F.lit(key)
     octet = lambda i: (F.pmod(F.xxhash64(seed, entity, attempt, F.lit(i)), F.lit(254)) + 1).cast("string")
-    hexes = F.substring(F.concat(F.sha2(F.concat_ws("|", seed, entity, attempt.cast("string")).cast("binary"), 256)), F.lit(1), F.length(entity))
-    words = F.split(entity, " ")
-    surname, given = F.element_at(words, -1), F.get(words, F.lit(1))
+    digest = F.sha2(F.concat_ws("|", seed, entity, attempt.cast("string")).cast("binary"), 256)
+    hexes = F.substring(digest, F.lit(1), F.length(entity))
 
-    def person(script: str) -> Column:
-        part = lambda n: _pick(SYLLABLES[script], seed, surname, attempt, F.lit(n))
-        first = F.when(entity.rlike(rf"^(?:{FEMALE_TITLES})\b"), _pick(GIVEN[script, "f"], seed, given, attempt)).otherwise(
-            _pick(GIVEN[script, "m"], seed, given, attempt))
-        return F.concat_ws(" ", words[0], F.when(F.size(words) > 2, first), F.initcap(F.concat(part(1), part(2), part(3), part(4))))
+    def name(script: str) -> Column:
+        letters = lambda n: F.initcap(F.array_join(F.transform(F.sequence(F.lit(1), attempt + n), lambda i: _pick(SYLLABLES[script], seed, entity, attempt, i)), ""))
+        given = lambda sex, end: F.when(attempt == 0, _pick(GIVEN[script, sex], seed, entity)).otherwise(F.concat(letters(1), F.lit(end)))
+        ends = {"latin": "ao", "cyrillic": "ао"}[script]
+        return (F.when(entity.startswith(SURNAME), F.concat(F.lit(SURNAME), letters(4)))
+                .when(entity.startswith(FEMALE), F.concat(F.lit(FEMALE), given("f", ends[0])))
+                .otherwise(F.concat(F.lit(MALE), given("m", ends[1]))))
 
-    digest = F.sha2(F.concat_ws("|", seed, entity, attempt.cast("string")).cast("binary"), 256)
-    token_start = F.regexp_extract(entity, f"^(?:{TOKEN_START})", 0)
     is_ = lambda kind: entity.rlike(f"^(?:{PATTERNS[kind]})$")
-    return (F.when(is_("email"), F.concat(_same_shape(F.regexp_extract(entity, r"^(.*)\.", 1), key, attempt), F.regexp_extract(entity, r"\.[^.]*$", 0)))
+    token_start = F.regexp_extract(entity, f"^(?:{TOKEN_START})", 0)
+    return (F.when(entity.rlike(f"^(?:{SURNAME}|{FEMALE}|{MALE})"), F.when(entity.rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin")))
+            .when(is_("email"), F.concat(_same_shape(F.regexp_extract(entity, r"^(.*)\.", 1), key, attempt), F.regexp_extract(entity, r"\.[^.]*$", 0)))
             .when(is_("ip"), F.concat_ws(".", *map(octet, range(4))))
             .when(is_("ipv6"), F.regexp_replace(F.substring(digest, 1, 32), "(.{4})(?=.)", "$1:"))
             .when(is_("secret"), F.when(entity.rlike("[A-F]"), F.upper(hexes)).otherwise(hexes))
             .when(is_("token"), F.concat(token_start, _same_shape(F.substring(entity, F.length(token_start) + 1, F.length(entity)), key, attempt)))
-            .when(is_("person"), F.when(entity.rlike(r"\p{IsCyrillic}"), person("cyrillic")).otherwise(person("latin")))
             .otherwise(_same_shape(entity, key, attempt)))
 
 
 def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """(entity, surrogate) for each distinct entity: no two share a surrogate and none is another's real data."""
+    """(entity, surrogate) for each distinct entity: no two share a surrogate and none is another's real data.
+
+    A surname has one surrogate in all forms of a name, and so has a given name.
+    """
+    part = lambda n: F.regexp_extract("entity", PERSON_PARTS, n)
+    titled = lambda titles: part(1).rlike(rf"(?:^| )(?:{titles})\.? ")
+    female = titled(FEMALE_TITLES) | (~titled(MALE_TITLES) & part(2).rlike("[aа]$"))  # other titles: by the name's end
+    split = entities.toDF("entity").distinct().withColumn("is_person", F.col("entity").rlike(f"^(?:{PATTERNS['person']})$"))
+    persons = split.where("is_person").select("entity", part(1).alias("title"), F.concat(F.lit(SURNAME), part(3)).alias("surname"),
+                                              F.when(part(2) != "", F.concat(F.when(female, FEMALE).otherwise(MALE), part(2))).alias("given"))
+    parts = persons.select(F.explode(F.array_compact(F.array("surname", "given"))))
+    drawn = _drawn_apart(split.where("not is_person").select("entity").union(parts), key)
+    new = lambda name: drawn.select(F.col("entity").alias(name), F.expr("substring(surrogate, instr(surrogate, ' ') + 1)").alias(f"new_{name}"))
+    named = persons.join(new("surname"), "surname").join(new("given"), "given", "left").select(
+        "entity", F.concat("title", F.concat_ws(" ", "new_given", "new_surname")).alias("surrogate"))
+    return drawn.where(~F.col("entity").rlike(f"^(?:{SURNAME}|{FEMALE}|{MALE})")).union(named)
+
+
+def _drawn_apart(entities: DataFrame, key: str) -> DataFrame:
+    """(entity, surrogate) with new draws until all surrogates differ; only given names may be another's real one."""
     ensure_checkpoint_dir(entities.sparkSession)
     now = entities.toDF("entity").distinct().withColumn("attempt", F.lit(0))
     now = now.withColumn("surrogate", surrogate(F.col("entity"), key, F.col("attempt"))).checkpoint()
     while True:
         uses = now.select(F.col("surrogate").alias("taken"), F.col("entity").alias("by")).union(
-            now.select("entity", F.lit("")))  # real data come first, so no surrogate keeps their value
+            now.where(~F.col("entity").rlike(f"^(?:{FEMALE}|{MALE})")).select("entity", F.lit("")))  # real data come first, so no surrogate keeps their value
         clashes = uses.groupBy("taken").agg(F.count("*").alias("n"), F.min("by").alias("keeper")).where("n > 1").drop("n").checkpoint()
         if clashes.isEmpty():
             return now.select("entity", "surrogate")

@@ -221,6 +221,17 @@ def test_common_forms_of_personal_data_are_replaced(spark):
     assert [x for i, x in enumerate(plain, len(private)) if got[i].n_replaced] == []
 
 
+def test_surnames_stay_apart_and_the_same_in_every_form(spark, monkeypatch):
+    monkeypatch.setitem(surrogates.SYLLABLES, "latin", ["bar", "bel", "cor"])  # 81 short surnames for 300 families
+    family = [f"X{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)]
+    forms = [f"{title} {name}" for name in family for title in ("Mr", "Mrs Anna", "Mr Paul", "Mr Olaf")]
+    got = surrogates.distinct_surrogates(spark.createDataFrame([(x,) for x in forms], "entity string"), "k").collect()
+    new = {}
+    for r in got:
+        new.setdefault(r.entity.split()[-1], set()).add(r.surrogate.split()[-1])
+    assert all(len(x) == 1 for x in new.values()) and len(set.union(*new.values())) == 300 and len({r.surrogate for r in got}) == len(forms)
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     phones = spark.createDataFrame([(f"(12) 345-{i:04d}",) for i in range(300)], "entity string")
     names = spark.createDataFrame([(f"Mr X{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}",) for i in range(600)], "entity string")
