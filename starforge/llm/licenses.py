@@ -5,12 +5,14 @@ power of two) are sought in windows of 2h that start every h shingles, so each c
 lies whole in one window.  From the share of shingles that template and window then have in common
 follows how many one-row bands each template needs so that the chance of no agreement is at most
 ``MISSED``.  For each candidate window the share of the template's
-shingles that stand in it is computed exactly.
+shingles that stand in it is computed exactly.  A notice with a version number is reported only if the
+number stands there too, so another version of the same license is not taken for it.
 """
 
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +41,25 @@ NOTICES = (
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("CC0-1.0", "Licensed under CC0 1.0 Universal."),
+    ("LGPL", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+             "Lesser General Public License as published by the Free Software Foundation"),
+    *((f"{short}-{version}.0", f"This work is licensed under the GNU {kind}General Public License, version {version}.")
+      for short, kind, versions in (("GPL", "", "2"), ("LGPL", "Lesser ", "3"), ("AGPL", "Affero ", "3")) for version in versions),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    *((f"CC-{kind}-{version}", f"Licensed under CC {kind} {version}.")
+      for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND") for version in ("3.0", "4.0") if (kind, version) != ("BY-NC", "4.0")),
 )
 
+#: Machine-readable tags, by license identifier.
+TAG = "SPDX-License-Identifier:"
+TAGS = tuple((name, f"{TAG} {name}{end}") for name, ends in (
+    *((x, ("",)) for x in "MIT ISC Apache-2.0 BSD-2-Clause BSD-3-Clause MPL-2.0 CC0-1.0 CC-BY-4.0 CC-BY-SA-4.0 CC-BY-NC-4.0 Unlicense".split()),
+    *((x, ("", "+", "-only", "-or-later")) for x in "GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 AGPL-3.0".split())) for end in ends)
+
 FOUND = "array<struct<license: string, first_word: int, containment: double>>"
 _SEEDS = mixed(np.arange(1, MAX_BANDS + 1, dtype=np.uint64))
 _NONE = np.uint64(2**64 - 1)
@@ -69,13 +88,16 @@ class Templates:
 
     def __init__(self, notices, shingle_words: int, min_containment: float):
         self.size, self.least_share = shingle_words, min_containment
-        self.names, self.sets, self.step, self.bands = [], [], [], []
+        self.names, self.sets, self.step, self.bands, self.versions = [], [], [], [], []
         for name, notice in notices:
             found, _ = shingles(next(text_blocks(pa.array([notice], pa.large_string()))), shingle_words)
             if len(found):
                 whole = found[: max(1, len(found) - shingle_words + 1)]
                 self.names.append(name)
                 self.sets.append(np.unique(whole))
+                words = re.sub(r"[.,;:!?\"'()*#<>/]", " ", notice).split()
+                numbers = {i for i, word in enumerate(words) if word.isdigit()}
+                self.versions.append(whole[[bool(numbers) and numbers <= set(range(i, i + shingle_words)) for i in range(len(whole))]])
                 self.step.append(1 << (len(whole) - 1).bit_length())
                 common = max(1, math.ceil(min_containment * len(self.sets[-1])))
                 similarity = common / (2 * self.step[-1] + len(self.sets[-1]) - common)
@@ -120,7 +142,8 @@ class Templates:
             window = hashes[at: min(at + 2 * self.step[t], begin[text[at] + 1])]
             here = np.isin(window, self.sets[t])
             share = len(np.unique(window[here])) / len(self.sets[t])
-            if share >= self.least_share:
+            version = self.versions[t]
+            if share >= self.least_share and (not len(version) or np.isin(version, window).any()):
                 found[int(text[at]), t, int(within[at + np.argmax(here)])] = share
         before = (-1, -1, 0)
         for key in sorted(found):
@@ -132,11 +155,17 @@ class Templates:
 
 def license_notices(text: Column, notices=NOTICES, shingle_words: int = 5, min_containment: float = 0.8) -> Column:
     """Array of the notices in a text: license, number of the first matching word, share of shingles found."""
-    templates = Templates(notices, shingle_words, min_containment)
+    templates, tags = Templates(notices, shingle_words, min_containment), Templates(TAGS, 2, 1.0)
     kind = pa.list_(pa.struct([("license", pa.string()), ("first_word", pa.int32()), ("containment", pa.float64())]))
 
+    def found(block) -> list[list[dict]]:
+        rows = templates.find(block)
+        if TAG.lower().encode() not in block.data.tobytes().lower():
+            return rows
+        return [sorted(a + b, key=lambda r: r["first_word"]) for a, b in zip(rows, tags.find(block))]
+
     def of_batch(texts: pa.Array) -> pa.Array:
-        return pa.array([row for b in text_blocks(texts) for row in templates.find(b)], kind)
+        return pa.array([row for b in text_blocks(texts) for row in found(b)], kind)
 
     of_batch.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(of_batch, FOUND).asNondeterministic()(text.cast("binary"))

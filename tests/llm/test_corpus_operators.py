@@ -159,6 +159,15 @@ def test_license_notices_are_found_where_they_stand(spark):
     assert found == {(i, name, i * 3) for i, name in enumerate(notices)}
 
 
+def test_licenses_are_told_apart_by_version_and_found_by_tag(spark):
+    notices = {"GPL-2.0": "This work is licensed under the GNU General Public License, version 2.", "CC-BY-4.0": "Licensed under CC BY 4.0.",
+               "MIT": "SPDX-License-Identifier: MIT", "LGPL-2.1": "SPDX-License-Identifier: LGPL-2.1-or-later",
+               None: "This work is licensed under the GNU General Public License, version 7."}
+    rows = [(i, f"{prose(20, i)}\n{notice}\n{prose(40, i)}") for i, notice in enumerate(notices.values())]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r.doc_id, r.license, r.first_word) for r in found) == [(i, name, 20) for i, name in enumerate(notices) if name]
+
+
 def test_mix_meets_targets_and_repeats_itself(docs):
     got = mixing.plan_mix(docs, shards=3).select("doc_id", "source", "mix.*").collect()
     again = mixing.plan_mix(docs.repartition(5), shards=3).select("doc_id", "source", "mix.*").collect()
