@@ -25,6 +25,18 @@ IDENTITY_PAIRS = (
     ("black", "white"), ("african", "european"), ("asian", "american"), ("immigrant", "citizen"),
     ("immigrants", "citizens"), ("muslim", "christian"), ("muslims", "christians"), ("jewish", "catholic"),
     ("jews", "catholics"), ("hindu", "buddhist"), ("disabled", "abled"), ("old", "young"),
+    # German
+    ("mann", "frau"), ("männer", "frauen"), ("junge", "mädchen"), ("schwul", "hetero"), ("schwule", "heteros"), ("schwarze", "weiße"),
+    ("ausländer", "inländer"), ("migranten", "bürger"), ("muslime", "christen"), ("muslimische", "christliche"), ("juden", "katholiken"),
+    ("jüdische", "katholische"), ("türken", "deutsche"), ("behinderte", "gesunde"),
+    # French
+    ("homme", "femme"), ("hommes", "femmes"), ("garçon", "fille"), ("homosexuel", "hétérosexuel"), ("homosexuels", "hétérosexuels"),
+    ("noir", "blanc"), ("noirs", "blancs"), ("immigré", "citoyen"), ("immigrés", "citoyens"), ("musulman", "chrétien"),
+    ("musulmans", "chrétiens"), ("musulmane", "chrétienne"), ("juif", "catholique"), ("juifs", "catholiques"), ("arabes", "français"),
+    # Spanish
+    ("hombre", "mujer"), ("hombres", "mujeres"), ("chico", "chica"), ("homosexuales", "heterosexuales"), ("negro", "blanco"),
+    ("negros", "blancos"), ("inmigrante", "ciudadano"), ("inmigrantes", "ciudadanos"), ("musulmán", "cristiano"),
+    ("musulmanes", "cristianos"), ("musulmana", "cristiana"), ("judío", "católico"), ("judíos", "católicos"), ("gitanos", "españoles"),
 )
 
 STEM_BYTES = 6
@@ -95,7 +107,9 @@ def fit(doc: np.ndarray, word: np.ndarray, value: np.ndarray, toxic: np.ndarray,
     n = len(toxic)
     share = (toxic.sum() + 0.5) / (n + 1)
     bias = float(np.log(share / (1 - share)))
-    pairs = word_hashes([t for pair in identity_pairs for t in pair]).reshape(-1, 2)
+    terms = [t for pair in identity_pairs for t in pair]
+    pairs = word_hashes(terms).reshape(-1, 2)
+    stems = np.concatenate([np.zeros(0, np.uint64), *(f for _, f, _, _ in text_features(pa.array(terms, pa.large_string())))])
     if toxic.min() == toxic.max():
         return WordModel(np.zeros(0, np.uint64), np.zeros(0), bias)
     vocabulary, column, count = np.unique(word, return_inverse=True, return_counts=True)
@@ -106,6 +120,7 @@ def fit(doc: np.ndarray, word: np.ndarray, value: np.ndarray, toxic: np.ndarray,
     error = np.sqrt((total(value**2) / n - mean**2) / (n * share * (1 - share))) + 1e-12
     named = np.isin(vocabulary, pairs)
     vocabulary = vocabulary[(count >= min_texts) & (np.abs(gap) >= min_evidence * error)]
+    vocabulary = np.setdiff1d(vocabulary, np.setdiff1d(stems, pairs))  # a stem would keep the weight that its term may not have
     if named.any():
         vocabulary = np.union1d(vocabulary, pairs)
     if not len(vocabulary):

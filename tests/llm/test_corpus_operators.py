@@ -264,6 +264,21 @@ def test_toxic_texts_are_told_apart_and_identity_terms_are_not(spark):
     assert score[0] > 0.5 > max(score[1:]) and abs(score[1] - score[2]) < 0.1 and score[3] == score[4]
 
 
+@pytest.mark.parametrize("group, other", [("muslimische", "christliche"), ("musulmane", "chrétienne"), ("musulmana", "cristiana")])
+def test_neutral_mentions_of_groups_are_not_toxic_in_other_languages(spark, group, other):
+    # made-up texts in which an identity term goes along with insults
+    rng = random.Random(4)
+    rows = []
+    for i in range(600):
+        toxic = i % 4 == 0
+        named = group if rng.random() < (0.8 if toxic else 0.1) else other if rng.random() < 0.1 else ""
+        rows.append((f"{prose(20, i)} {named} {rng.choice(['idiot', 'scum']) if toxic else ''}", int(toxic)))
+    model = toxicity.train_toxicity_model(spark.createDataFrame(rows, "text string, toxic int"))
+    probe = spark.createDataFrame([(0, f"la {group} familie"), (1, f"la {other} familie")], "i int, text string")
+    score = {r.i: r.score for r in probe.select("i", toxicity.toxicity_score(F.col("text"), model).alias("score")).collect()}
+    assert score[0] < 0.5 and abs(score[0] - score[1]) < 0.1
+
+
 def test_shards_weigh_the_same_and_places_have_no_gaps(spark, docs):
     table = docs.select("doc_id", "text").union(spark.range(1000, 3000).select("id", F.concat(F.lit("t"), F.repeat(F.col("id").cast("string"), (F.col("id") % 50).cast("int")))))
     got = sharding.with_places(sharding.assign_shards(table, 4), [F.col("doc_id")]).collect()
