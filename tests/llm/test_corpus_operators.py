@@ -266,13 +266,13 @@ def test_toxic_texts_are_told_apart_and_identity_terms_are_not(spark):
 
 @pytest.mark.parametrize("group, other", [("muslimische", "christliche"), ("musulmane", "chrétienne"), ("musulmana", "cristiana")])
 def test_neutral_mentions_of_groups_are_not_toxic_in_other_languages(spark, group, other):
-    # made-up texts in which an identity term goes along with insults
+    # made-up texts in which an identity term goes along with insults, and some toxic ones have no insult
     rng = random.Random(4)
     rows = []
     for i in range(600):
         toxic = i % 4 == 0
         named = group if rng.random() < (0.8 if toxic else 0.1) else other if rng.random() < 0.1 else ""
-        rows.append((f"{prose(20, i)} {named} {rng.choice(['idiot', 'scum']) if toxic else ''}", int(toxic)))
+        rows.append((f"{prose(20, i)} {named} {rng.choice(['idiot', 'scum', 'idiot', '']) if toxic else ''}", int(toxic)))
     model = toxicity.train_toxicity_model(spark.createDataFrame(rows, "text string, toxic int"))
     probe = spark.createDataFrame([(0, f"la {group} familie"), (1, f"la {other} familie")], "i int, text string")
     score = {r.i: r.score for r in probe.select("i", toxicity.toxicity_score(F.col("text"), model).alias("score")).collect()}
