@@ -10,7 +10,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import decontamination, licenses, mixing, repetition, sharding, simhash, substrings, surrogates, toxicity, warc
+from starforge.llm import (decontamination, divergence, infilling, inner_products, licenses, mixing, repetition, sharding, simhash, substrings,
+                           surrogates, toxicity, warc)
 from starforge.session import warehouse_root
 
 SHARDS = 8
@@ -90,3 +91,21 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "virtual_slot")
     placed = sharding.with_places(sharded, [F.col("doc_id"), F.col("text_crc32")])
     return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def source_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and the words that set each one apart."""
+    return divergence.source_divergence(table(spark, source_dir, "documents"))
+
+
+def infilling_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store all documents as compressed frames, rearrange them for infilling, and report cuts and checksums."""
+    path = f"{warehouse_root(spark)}/compressed-texts/{uuid.uuid4().hex}"
+    infilling.with_frames(table(spark, source_dir, "documents").select("doc_id", "text")).drop("text").write.parquet(path, compression="none")
+    done = infilling.with_digests(infilling.with_output(infilling.with_cuts(spark.read.parquet(path))))
+    return done.select("doc_id", F.col("stored.chars").alias("n"), "cut.*", "digests.*")
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every fiftieth one, by exact integer scores."""
+    return inner_products.top_products(table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
