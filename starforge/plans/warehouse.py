@@ -8,15 +8,14 @@ the facts use them, which fixes their keys for the fact lookups.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.plans import star
-from starforge.sources.sinks import (clear_partition, create_or_replace, ensure_database, overwrite_partitions,
-                                     replace_rows, table_exists)
+from starforge.sources.sinks import create_or_replace, ensure_database, replace_partitions, replace_rows, table_exists
 
 ROW_COUNT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType(), False),
@@ -59,13 +58,17 @@ class StarStore:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def store(self, table: str, df: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
+    def store(self, table: str, df: DataFrame) -> DataFrame:
         """Empty the table (keeping its definition) and load ``df``; create it when missing."""
-        return replace_rows(self.spark, df, self.name(table), self.path(table), partition_by)
+        return replace_rows(self.spark, df, self.name(table), self.path(table))
 
-    def recreate(self, table: str, df: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
+    def recreate(self, table: str, df: DataFrame) -> DataFrame:
         """Drop, recreate and fill the table."""
-        return create_or_replace(self.spark, df, self.name(table), self.path(table), partition_by)
+        return create_or_replace(self.spark, df, self.name(table), self.path(table))
+
+    def store_partitions(self, table: str, df: DataFrame, partition_by: str, values: Collection | None = None) -> DataFrame:
+        """Replace the listed partitions, or all, in one step for readers; create the table when missing."""
+        return replace_partitions(self.spark, df, self.name(table), self.path(table), partition_by, values)
 
     def row_counts(self, tables: Iterable[str]) -> DataFrame:
         """One row per stored table with its row count (a small summary frame)."""
@@ -122,7 +125,7 @@ def build_star(raw: dict[str, DataFrame], store: StarStore, variant: str = "elt"
             fact = star.fact_sales(raw["order_headers"], raw["orderdetails"], out["dim_product"],
                                    out["dim_customer"], out["dim_employee"], out["dim_date"], variant,
                                    keep_order_month=True)
-            stored = store.store(t, fact, partition_by=[star.ORDER_MONTH])
+            stored = store.store_partitions(t, fact, star.ORDER_MONTH)
             out[t] = stored.select(*star.FACT_SALES_COLUMNS)
     return out
 
@@ -140,74 +143,72 @@ def land_raw(raw: dict[str, DataFrame], store: StarStore) -> DataFrame:
     return store.row_counts(list(raw))
 
 
-def refresh_incremental(orders: DataFrame, raw: dict[str, DataFrame], store: StarStore,
-                        lookback_days: int = 3, staging: StarStore | None = None) -> DataFrame:
+def refresh_incremental(orders: DataFrame, raw: dict[str, DataFrame], store: StarStore, lookback_days: int = 3) -> DataFrame:
     """Rebuild only the sales of orders dated within ``lookback_days`` of the newest loaded order date.
 
     The window start ``w`` is the newest calendar date among the stored fact's
     order date keys minus ``lookback_days``.  Every order month holding an
     order dated on or after ``w`` is rewritten: its stored rows of other
     orders are carried over and the window's orders are rebuilt from ``orders``
-    and the stored dimensions.  Other months are not touched.  The new rows
-    are staged before the target partitions are overwritten, so the refresh
-    never overwrites what it reads, and running it again changes nothing.
-    An empty (or missing) target gets the full fact.
+    and the stored dimensions.  Other months are not touched.  Readers see the
+    fact as it was until all months are complete, so a refresh that stops half
+    way changes nothing, and neither does running one again.  An empty (or
+    missing) target gets the full fact.
     """
-    spark = store.spark
-    dims = {d: store.read(d) for d in ("dim_product", "dim_customer", "dim_employee", "dim_date")}
-    full = star.fact_sales(orders, raw["orderdetails"], dims["dim_product"], dims["dim_customer"],
-                           dims["dim_employee"], dims["dim_date"], "elt", keep_order_month=True)
-    if not store.exists("fact_sales") or store.read("fact_sales").limit(1).count() == 0:
-        return store.store("fact_sales", full, partition_by=[star.ORDER_MONTH]).select(*star.FACT_SALES_COLUMNS)
+    dims = _stored_dimensions(store)
+    if not store.exists("fact_sales") or store.read("fact_sales").isEmpty():
+        return store.store_partitions("fact_sales", _sales(orders, raw, dims), star.ORDER_MONTH).select(*star.FACT_SALES_COLUMNS)
 
     target = store.read("fact_sales")
     cal = dims["dim_date"].select(F.col("DateKey").alias("__k"), F.col("FullDate").alias("__d"))
     newest = (target.select("OrderDateKey").where(F.col("OrderDateKey").isNotNull()).distinct()
               .join(F.broadcast(cal), F.col("OrderDateKey") == F.col("__k")).agg(F.max("__d")))
     window_start = F.date_sub(newest.scalar(), lookback_days)
+    window_orders = orders.where((F.col("orderDate") >= window_start) & F.col("orderNumber").isNotNull()).select("orderNumber").distinct()
+    return _replace_orders(store, target, orders, raw, dims, window_orders)
 
-    in_window = orders.where(F.col("orderDate") >= window_start)
-    window_orders = in_window.select("orderNumber").where(F.col("orderNumber").isNotNull()).distinct()
-    rebuilt = full.join(window_orders, "orderNumber", "left_semi")
-    # months to rewrite: where the window's orders are now, and where the stored fact has them; few, so
-    # they are listed and the fact is read in those partitions only
-    months = [r[0] for r in orders.join(window_orders, "orderNumber", "left_semi")
-              .select(F.trunc("orderDate", "month").alias(star.ORDER_MONTH))
-              .unionByName(target.join(window_orders, "orderNumber", "left_semi").select(star.ORDER_MONTH)).distinct().collect()]
-    kept = _in_months(target, months).join(window_orders, "orderNumber", "left_anti")
-    return _rewrite_months(store, kept, rebuilt, months, staging or store)
 
+def _stored_dimensions(store: StarStore) -> dict[str, DataFrame]:
+    return {d: store.read(d) for d in ("dim_product", "dim_customer", "dim_employee", "dim_date")}
 
-def _in_months(fact: DataFrame, months: list) -> DataFrame:
-    """Rows of the stored fact in the listed order months; only their partitions are read."""
-    touched = F.col(star.ORDER_MONTH).isin([m for m in months if m is not None])
-    return fact.where(touched | F.col(star.ORDER_MONTH).isNull() if None in months else touched)
 
+def _sales(orders: DataFrame, raw: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
+    """The sales fact of these orders, with its order month."""
+    return star.fact_sales(orders, raw["orderdetails"], dims["dim_product"], dims["dim_customer"],
+                           dims["dim_employee"], dims["dim_date"], "elt", keep_order_month=True)
 
-def _rewrite_months(store: StarStore, kept: DataFrame, rebuilt: DataFrame, months: list, stage: StarStore) -> DataFrame:
-    """Stage the new rows of the listed months, then put them in place of the stored ones."""
+
+def _replace_orders(store: StarStore, target: DataFrame, orders: DataFrame, raw: dict[str, DataFrame], dims: dict[str, DataFrame],
+                    changed: DataFrame) -> DataFrame:
+    """Rebuild the stored sales of the orders listed in ``changed`` and rewrite the months that hold them.
+
+    The months are few, so they are listed, and the stored fact is read in those partitions only.
+    """
+    changed = changed.select(F.col("orderNumber").alias("changed"))
+    own = orders.join(changed, F.col("orderNumber") == F.col("changed"), "left_semi")
+    same = F.col("orderNumber").eqNullSafe(F.col("changed"))
+    months = [r[0] for r in own.select(F.trunc("orderDate", "month").alias(star.ORDER_MONTH))
+              .unionByName(target.join(changed, same, "left_semi").select(star.ORDER_MONTH)).distinct().collect()]
+    if not months:
+        return target.select(*star.FACT_SALES_COLUMNS)
+    touched = F.col(star.ORDER_MONTH).isin([m for m in months if m is not None])
+    kept = target.where(touched | F.col(star.ORDER_MONTH).isNull() if None in months else touched).join(changed, same, "left_anti")
     columns = [*star.FACT_SALES_COLUMNS, star.ORDER_MONTH]
-    staged = stage.recreate("fact_sales_refresh_stage", kept.select(*columns).unionByName(rebuilt.select(*columns)),
-                            partition_by=[star.ORDER_MONTH])
-    filled = {r[0] for r in staged.select(star.ORDER_MONTH).distinct().collect()}
-    overwrite_partitions(store.spark, staged, store.name("fact_sales"))
-    for emptied in set(months) - filled:
-        clear_partition(store.spark, store.name("fact_sales"), star.ORDER_MONTH, emptied)
-    return store.read("fact_sales").select(*star.FACT_SALES_COLUMNS)
+    rows = kept.select(*columns).unionByName(_sales(own, raw, dims).select(*columns))
+    return store.store_partitions("fact_sales", rows, star.ORDER_MONTH, months).select(*star.FACT_SALES_COLUMNS)
 
 
 def backfill_orders(raw: dict[str, DataFrame], store: StarStore) -> DataFrame:
     """Replace the stored rows of every order that differs from a full rebuild; return the whole fact.
 
     Orders are compared by row count and sum of row hashes, so repeated, missing, outdated and vanished
-    rows all show.  Only the order months of differing orders are rewritten; without any, nothing is.
+    rows all show.  Only differing orders are built again, and only their order months are rewritten.
     """
-    dims = build_star(raw, store, "elt", tables=DIMENSIONS)
-    full = star.fact_sales(raw["order_headers"], raw["orderdetails"], dims["dim_product"], dims["dim_customer"],
-                           dims["dim_employee"], dims["dim_date"], "elt", keep_order_month=True)
+    build_star(raw, store, "elt", tables=DIMENSIONS)
+    dims = _stored_dimensions(store)
+    full = _sales(raw["order_headers"], raw, dims)
     if not store.exists("fact_sales"):
-        return store.store("fact_sales", full, partition_by=[star.ORDER_MONTH]).select(*star.FACT_SALES_COLUMNS)
-    rebuilt = store.recreate("fact_sales_rebuilt", full, partition_by=[star.ORDER_MONTH])
+        return store.store_partitions("fact_sales", full, star.ORDER_MONTH).select(*star.FACT_SALES_COLUMNS)
     target = store.read("fact_sales")
     columns = [*star.FACT_SALES_COLUMNS, star.ORDER_MONTH]
     row = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]).cast("decimal(20,0)")
@@ -215,13 +216,6 @@ def backfill_orders(raw: dict[str, DataFrame], store: StarStore) -> DataFrame:
     def side(fact: DataFrame, sign: int) -> DataFrame:
         return fact.select("orderNumber", F.lit(sign).alias("n"), (row * sign).alias("digest"))
 
-    differing = (side(rebuilt, 1).unionByName(side(target, -1)).groupBy("orderNumber")
+    differing = (side(full, 1).unionByName(side(target, -1)).groupBy("orderNumber")
                  .agg(F.sum("n").alias("n"), F.sum("digest").alias("digest")).where("n != 0 or digest != 0"))
-    differing = store.recreate("fact_sales_differing_orders", differing.select(F.col("orderNumber").alias("differs")))
-    same = F.col("orderNumber").eqNullSafe(F.col("differs"))
-    months = [r[0] for r in rebuilt.select("orderNumber", star.ORDER_MONTH).unionByName(target.select("orderNumber", star.ORDER_MONTH))
-              .join(differing, same, "left_semi").select(star.ORDER_MONTH).distinct().collect()]
-    if not months:
-        return target.select(*star.FACT_SALES_COLUMNS)
-    kept = _in_months(target, months).join(differing, same, "left_anti")
-    return _rewrite_months(store, kept, rebuilt.join(differing, same, "left_semi"), months, store)
+    return _replace_orders(store, target, raw["order_headers"], raw, dims, store.recreate("fact_sales_differing_orders", differing.select("orderNumber")))

@@ -9,7 +9,8 @@ stopped job leaves the old rows in place.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,7 +54,7 @@ def create_or_replace(spark: SparkSession, df: DataFrame, name: str, location: s
     before = spark.conf.get(key)
     spark.conf.set(key, "false")  # partitions are the folders, so a change of location is one step
     try:
-        spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
+        _drop(spark, name)
         spark.sql(f"CREATE TABLE {quote(name)} ({columns}) USING parquet {parts} LOCATION '{folder}'")
     finally:
         spark.conf.set(key, before)
@@ -99,24 +100,83 @@ def truncate_reload(spark: SparkSession, df: DataFrame, name: str, location: str
     return replace_rows(spark, df, name, location or _home(spark, name))
 
 
-def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Replace only the partitions that ``df`` holds rows for; other partitions stay."""
-    target_cols = spark.table(name).columns
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        df.select(*target_cols).write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set(key, before)
+def _drop(spark: SparkSession, name: str) -> None:
+    """Forget a table or view; stored rows stay where they are."""
+    if table_exists(spark, name):
+        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {quote(name)}")
+
+
+def _versions(spark: SparkSession, name: str) -> list[int]:
+    """Numbers of the versions that the catalog lists for a partitioned table, oldest first."""
+    database, table = name.rsplit(".", 1)
+    found = spark.sql(f"SHOW TABLES IN {quote(database)} LIKE 'version_*_of_{table.lower()}'").collect()
+    return sorted(int(r.tableName.split("_")[1]) for r in found if r.tableName.endswith(f"_of_{table.lower()}"))
+
+
+def version_name(name: str, number: int) -> str:
+    """Catalog name of one version of a partitioned table."""
+    database, table = name.rsplit(".", 1)
+    return f"{database}.version_{number}_of_{table.lower()}"
+
+
+def _clause(column: str, value) -> str:
+    escaped = None if value is None else str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"`{column}` = " + ("NULL" if value is None else f"'{escaped}'")
+
+
+def partition_folders(spark: SparkSession, table: str) -> dict[str, str]:
+    """The folder of each partition of a catalog table, by its ``column = value`` clause."""
+    out = {}
+    for row in spark.sql(f"SHOW PARTITIONS {quote(table)}").collect():
+        parts = [part.split("=", 1) for part in row.partition.split("/")]
+        clause = ", ".join(_clause(c, None if v == "__HIVE_DEFAULT_PARTITION__" else unquote(v)) for c, v in parts)
+        found = spark.sql(f"DESCRIBE EXTENDED {quote(table)} PARTITION ({clause})").where("col_name = 'Location'").first()
+        out[clause] = found.data_type
+    return out
+
+
+def replace_partitions(spark: SparkSession, df: DataFrame, name: str, location: str, partition_by: str, values: Collection | None = None) -> DataFrame:
+    """Put ``df`` in place of the partitions listed in ``values`` (default: of all), in one step for readers.
+
+    ``name`` is a view on the current version.  A version is a catalog table that maps each partition to the
+    folder of the load that wrote it last, so untouched partitions are listed again and not copied.  The view
+    moves on when the new version is complete: readers see all old partitions or all new ones, also after a load
+    that stopped half way.  A listed partition without rows in ``df`` is gone afterwards, and rows of a stored
+    partition that is not listed are an error.  Two loads at once take the same version number, and the later
+    one fails.  The version before stays for readers on their way.
+    """
+    kept, known = {}, _versions(spark, name)
+    current = _current_version(spark, name)
+    if current is not None:
+        fields = spark.table(name).schema.fields
+        df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in fields])
+        if values is not None:
+            gone = {_clause(partition_by, v) for v in values}
+            kept = {clause: folder for clause, folder in partition_folders(spark, version_name(name, current)).items() if clause not in gone}
+    folder = _write_version(df, location, [partition_by], True)
+    number = max(known, default=0) + 1
+    table = version_name(name, number)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    spark.sql(f"CREATE TABLE {quote(table)} ({columns}) USING parquet PARTITIONED BY (`{partition_by}`) LOCATION '{folder}'")
+    spark.sql(f"ALTER TABLE {quote(table)} RECOVER PARTITIONS")
+    if kept:
+        spark.sql(f"ALTER TABLE {quote(table)} ADD " + " ".join(f"PARTITION ({clause}) LOCATION '{at}'" for clause, at in kept.items()))
+    if current is None:
+        _drop(spark, name)
+    spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} AS SELECT * FROM {quote(table)}")
+    for old in known:
+        if old != current:
+            spark.sql(f"DROP TABLE {quote(version_name(name, old))}")
     return spark.table(name)
 
 
-def clear_partition(spark: SparkSession, name: str, column: str, value) -> None:
-    """Remove all rows of one partition."""
-    part = "NULL" if value is None else f"'{value}'"
-    rest = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in spark.table(name).schema.fields if f.name != column)
-    spark.sql(f"INSERT OVERWRITE {quote(name)} PARTITION (`{column}` = {part}) SELECT {rest} FROM range(0)")
+def _current_version(spark: SparkSession, name: str) -> int | None:
+    """Number of the version that the view reads; None if there is no such view."""
+    if not table_exists(spark, name) or spark.catalog.getTable(name).tableType != "VIEW":
+        return None
+    text = spark.sql(f"DESCRIBE EXTENDED {quote(name)}").where("col_name = 'View Text'").first().data_type
+    return int(text.rsplit("version_", 1)[1].split("_")[0])
 
 
 def write_path(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,

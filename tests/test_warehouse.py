@@ -39,6 +39,31 @@ def test_refresh_moves_a_whole_month_without_repeating_lines(spark, data_root, t
     assert sorted(map(repr, refresh_incremental(moved, raw, store).collect())) == first
 
 
+def test_readers_see_all_partitions_change_at_once(spark, tmp_path):
+    store = StarStore(spark, "t_months", str(tmp_path))
+    rows = lambda *pairs: spark.createDataFrame(pairs, "n long, month date")
+    jan, feb, mar = (dt.date(2024, m, 1) for m in (1, 2, 3))
+    store.store_partitions("t", rows((1, jan), (2, feb), (3, None), (4, mar)), "month")
+    reader = store.read("t")  # on its way while the next loads run
+    stopped = rows((10, jan), (20, feb)).withColumn("n", F.when(F.col("n") < 20, F.col("n")).otherwise(F.raise_error(F.lit("stop")).cast("long")))
+    with pytest.raises(Exception):
+        store.store_partitions("t", stopped, "month", [jan, feb])
+    held = lambda: sorted(r.n for r in store.read("t").collect())
+    assert held() == [1, 2, 3, 4]
+    with pytest.raises(Exception):
+        store.store_partitions("t", rows((40, mar)), "month", [jan])  # March is stored and not listed
+    assert held() == [1, 2, 3, 4]
+    folders = lambda: {r.f.rsplit("/", 1)[0] for r in store.read("t").where("n in (2, 4)").select(F.input_file_name().alias("f")).collect()}
+    before = folders()
+    store.store_partitions("t", rows((10, jan), (11, jan)), "month", [jan, None])
+    assert held() == [2, 4, 10, 11] and folders() == before
+    assert sorted(r.n for r in reader.collect()) == [1, 2, 3, 4]
+    store.store_partitions("t", rows((5, feb)), "month")
+    assert held() == [5]
+    plan = store.store_partitions("t", rows((6, jan)), "month", [jan]).where(F.col("month") == jan)._jdf.queryExecution().toString()
+    assert "InMemoryFileIndex(1 paths)" in plan
+
+
 def test_undeclared_columns_are_read_too(spark, data_root, tmp_path):
     spark.read.parquet(f"{data_root}/odd/offices.parquet").withColumn("extra", F.lit(1)).write.parquet(str(tmp_path / "offices.parquet"))
     assert read_sources(spark, str(tmp_path), ["offices"])["offices"].columns[-1] == "extra"
