@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from starforge.jobs.common import raw_tables, star_store
 from starforge.operators.joins import lookup_date_keys
-from starforge.operators.quality import quality_report
+from starforge.operators.quality import quality_report, store_and_report
 from starforge.plans import checks as C
 from starforge.plans import star
 from starforge.plans.warehouse import build_star
@@ -199,13 +199,7 @@ def raw_quality_report(spark, source_dir):
     """Run the raw-table checks, store each check's violating rows, report failures and severity."""
     raw = raw_tables(spark, source_dir)
     store = star_store(spark, "raw_quality", source_dir)
-    checks = C.raw_quality_suite(raw)
-    for chk in checks:
-        chk.violations = store.store(f"violations_{chk.name}", chk.violations)
-    report = quality_report(checks).collect()
-    schema = T.StructType([T.StructField("check_name", T.StringType()), T.StructField("failures", T.LongType()),
-                           T.StructField("status", T.StringType())])
-    return spark.createDataFrame([tuple(r) for r in report], schema)
+    return store_and_report(C.raw_quality_suite(raw), store.store)
 
 
 def _elt_star(spark, source_dir, tables):

@@ -1,8 +1,9 @@
 """Lookup joins: dimension keys and attributes fetched onto a larger table.
 
-A dimension side is broadcast only after a bounded count proves it small
-(``limit(max_rows + 1).count()`` reads at most ``max_rows + 1`` rows); past the
-bound the join is left to a shuffle join, where AQE splits skewed partitions.
+Which side is broadcast is left to Spark: it compares the bytes of a side with
+``spark.sql.autoBroadcastJoinThreshold``, before the run from file sizes and again
+while it runs.  A larger side is joined by shuffling, where AQE splits skewed keys.
+Building a plan therefore starts no job.
 """
 
 from __future__ import annotations
@@ -13,22 +14,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Default most rows of a lookup side that may be broadcast.  Lookup sides are
-# projected to their key and a few attributes first, so this bounds the
-# broadcast to some tens of megabytes.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast when the row count is proven within ``max_rows``."""
-    return F.broadcast(df) if fits(df, max_rows) else df
-
-
 def _pairs(on: str | Sequence[str] | Mapping[str, str] | Sequence[tuple[str, str]]) -> list[tuple[str, str]]:
     if isinstance(on, str):
         return [(on, on)]
@@ -49,8 +34,7 @@ def _condition(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]],
 
 
 def lookup(df: DataFrame, dim: DataFrame, on, columns: Iterable[str] | Mapping[str, str],
-           null_safe: bool = False, how: str = "left",
-           max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+           null_safe: bool = False, how: str = "left") -> DataFrame:
     """Left join ``dim`` onto ``df`` and bring ``columns`` (``{dim_col: new_name}`` or names).
 
     A miss gives NULLs; repeated dimension keys multiply rows.  With
@@ -62,7 +46,6 @@ def lookup(df: DataFrame, dim: DataFrame, on, columns: Iterable[str] | Mapping[s
         *[F.col(rk).alias(f"__lk{i}") for i, (_, rk) in enumerate(pairs)],
         *[F.col(src).alias(dst) for src, dst in cols.items()],
     )
-    keyed = maybe_broadcast(keyed, max_broadcast_rows) if max_broadcast_rows else keyed
     renamed = [(lk, f"__lk{i}") for i, (lk, _) in enumerate(pairs)]
     out = df.join(keyed, _condition(df, keyed, renamed, null_safe), how)
     return out.drop(*[f"__lk{i}" for i in range(len(pairs))])
@@ -90,14 +73,12 @@ def lookup_date_keys(df: DataFrame, dim_date: DataFrame, roles: Mapping[str, str
     """One calendar lookup per role: ``{new_key_column: date_column_of_df}``.
 
     Both sides are compared as dates; dates outside the calendar give NULL.
-    The calendar has one row per day of a bounded span, so it is broadcast.
+    The calendar has one row per day, whatever the number of orders.
     """
     base = dim_date.select(F.col(date_col).cast("date").alias("d"), F.col(key_col).alias("k"))
-    small = fits(base)
     for new_col, src in roles.items():
         # a fresh projection per role keeps the joined calendar copies apart
         cal = base.select(F.col("d").alias("__cal_date"), F.col("k").alias("__cal_key"))
-        cal = F.broadcast(cal) if small else cal
         probe = df.withColumn("__probe_date", F.col(src).cast("date"))
         cond = (probe["__probe_date"].eqNullSafe(cal["__cal_date"]) if null_safe
                 else probe["__probe_date"] == cal["__cal_date"])

@@ -11,11 +11,11 @@ summary row per check.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -314,28 +314,47 @@ def check_cardinality_equality(a: DataFrame, column: str, b: DataFrame, field: s
 
 # ---------------------------------------------------------------- report
 
+@dataclass(kw_only=True)
+class Outcome:
+    """What a failure count means: ``severity='warn'`` caps the outcome at warn."""
+    severity: str = "error"
+    warn_if: Callable[[Column | int], Column | bool] = field(default=lambda n: n != 0)
+    error_if: Callable[[Column | int], Column | bool] = field(default=lambda n: n != 0)
+
+    def status(self, failures: int) -> str:
+        if self.severity != "warn" and self.error_if(failures):
+            return "error"
+        return "warn" if self.warn_if(failures) else "pass"
+
+
 @dataclass
-class Check:
-    """One check for :func:`quality_report`: a name and its violations frame.
+class Check(Outcome):
+    """One check: a name and its violations frame.
 
     ``failures`` turns the violations into the failure count (default: row
-    count).  ``warn_if`` / ``error_if`` are predicates on that count;
-    ``severity='warn'`` caps the outcome at warn.  ``store_failures`` names a
-    table location to keep the violating rows.
+    count).  ``where`` narrows the violations that count.
     """
     name: str
     violations: DataFrame
     failures: Callable[[DataFrame], Column] | None = None
-    severity: str = "error"
-    warn_if: Callable[[Column], Column] = field(default=lambda n: n != 0)
-    error_if: Callable[[Column], Column] = field(default=lambda n: n != 0)
     where: str | Column | None = None
 
 
+@dataclass
+class RowChecks(Outcome):
+    """Checks that look at one row at a time, for one table: the condition under which each fails.
+
+    A condition that is NULL passes.
+    """
+    table: str
+    rows: DataFrame
+    fails_if: Mapping[str, Column]
+
+
 REPORT_SCHEMA = T.StructType([
-    T.StructField("check_name", T.StringType(), False),
-    T.StructField("failures", T.LongType(), False),
-    T.StructField("status", T.StringType(), False),
+    T.StructField("check_name", T.StringType()),
+    T.StructField("failures", T.LongType()),
+    T.StructField("status", T.StringType()),
 ])
 
 
@@ -358,3 +377,37 @@ def quality_report(checks: Sequence[Check]) -> DataFrame:
                       .when(chk.warn_if(n), F.lit("warn")).otherwise(F.lit("pass")))
         parts.append(agg.select(F.lit(chk.name).alias("check_name"), "failures", status.alias("status")))
     return reduce(DataFrame.unionByName, parts)
+
+
+def with_failed_checks(rows: DataFrame, fails_if: Mapping[str, Column], column: str = "failed_checks") -> tuple[DataFrame, Observation]:
+    """Add the names of the checks each row fails, and an observation that counts them.
+
+    The counts are there once any action has run over all rows, such as storing them: the checks need no
+    scan of their own.
+    """
+    seen = Observation()
+    failed = {name: F.coalesce(bad, F.lit(False)) for name, bad in fails_if.items()}
+    names = F.array_compact(F.array(*[F.when(bad, name) for name, bad in failed.items()]))
+    return rows.withColumn(column, names).observe(seen, *[F.count_if(bad).alias(name) for name, bad in failed.items()]), seen
+
+
+def store_and_report(checks: Sequence[Check | RowChecks], save: Callable[[str, DataFrame], object]) -> DataFrame:
+    """Store the violating rows of all checks and report them like :func:`quality_report`.
+
+    ``save(name, rows)`` stores a table.  Failures are counted while rows are written.  All row checks of a
+    table share one scan and one stored table, ``violations_<table>``, where ``failed_checks`` names the checks
+    each row fails; any other check has a table ``violations_<check>`` of its own.
+    """
+    report = []
+    for chk in checks:
+        if isinstance(chk, RowChecks):
+            flagged, seen = with_failed_checks(chk.rows, chk.fails_if)
+            save(f"violations_{chk.table}", flagged.where(F.size("failed_checks") > 0))
+            counts = {name: seen.get.get(name, 0) for name in chk.fails_if}
+        else:
+            seen = Observation()
+            v = chk.violations if chk.where is None else chk.violations.where(chk.where)
+            save(f"violations_{chk.name}", v.observe(seen, (chk.failures(v) if chk.failures else F.count(F.lit(1))).alias("failures")))
+            counts = {chk.name: seen.get.get("failures") or 0}
+        report += [(name, n, chk.status(n)) for name, n in counts.items()]
+    return SparkSession.active().createDataFrame(report, REPORT_SCHEMA)

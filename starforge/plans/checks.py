@@ -2,7 +2,7 @@
 
 Each function takes DataFrames and returns the violating rows in the shape the
 check reports.  :func:`raw_quality_suite` bundles the raw-table checks for
-:func:`starforge.operators.quality.quality_report`.
+:func:`starforge.operators.quality.store_and_report`.
 """
 
 from __future__ import annotations
@@ -134,18 +134,18 @@ def star_variant_payment_diff(fact_payments_elt: DataFrame, fact_payments_etl: D
     return Q.check_equality(fact_payments_elt, fact_payments_etl, ["checkNumber", "amount", "PaymentDateKey"])
 
 
-def raw_quality_suite(raw: dict[str, DataFrame]) -> list[Q.Check]:
+def raw_quality_suite(raw: dict[str, DataFrame]) -> list[Q.Check | Q.RowChecks]:
     """The nightly raw-table checks: pass at 0 failures, error above 100, warn in between."""
     oh, od, cu = raw["order_headers"], raw["orderdetails"], raw["customers"]
     error_above_100 = dict(warn_if=lambda n: n > 0, error_if=lambda n: n > 100)
     return [
-        Q.Check("missing_order_dates", missing_order_dates(oh), **error_above_100),
+        Q.RowChecks("order_headers", oh, {"missing_order_dates": F.col("orderDate").isNull(),
+                                          "shipped_before_ordered": F.col("shippedDate") < F.col("orderDate")}, **error_above_100),
+        Q.RowChecks("orderdetails", od, {"out_of_range_quantities": ~F.col("quantityOrdered").between(*QUANTITY_RANGE)}, **error_above_100),
+        Q.RowChecks("customers", cu, {"blank_customer_names": F.trim("customerName") == ""}, **error_above_100),
         Q.Check("orphan_order_customers", orphan_order_customers(oh, cu), **error_above_100),
         Q.Check("duplicate_order_line_keys", duplicate_order_line_keys(od), **error_above_100),
         Q.Check("unexpected_order_statuses", unexpected_order_statuses(oh), **error_above_100),
-        Q.Check("out_of_range_quantities", out_of_range_quantities(od), **error_above_100),
-        Q.Check("shipped_before_ordered", shipped_before_ordered(oh), **error_above_100),
-        Q.Check("blank_customer_names", blank_customer_names(cu), **error_above_100),
         Q.Check("order_line_sequence_breaks", order_line_sequence_breaks(od), **error_above_100),
         Q.Check("duplicate_customer_numbers", duplicate_customer_numbers(cu), **error_above_100),
     ]

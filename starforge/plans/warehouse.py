@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starforge.functions.keys import row_hash
 from starforge.plans import star
 from starforge.sources.sinks import create_or_replace, ensure_database, replace_partitions, replace_rows, table_exists
 
@@ -211,7 +212,7 @@ def backfill_orders(raw: dict[str, DataFrame], store: StarStore) -> DataFrame:
         return store.store_partitions("fact_sales", full, star.ORDER_MONTH).select(*star.FACT_SALES_COLUMNS)
     target = store.read("fact_sales")
     columns = [*star.FACT_SALES_COLUMNS, star.ORDER_MONTH]
-    row = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]).cast("decimal(20,0)")
+    row = row_hash(columns).cast("decimal(20,0)")
 
     def side(fact: DataFrame, sign: int) -> DataFrame:
         return fact.select("orderNumber", F.lit(sign).alias("n"), (row * sign).alias("digest"))

@@ -19,6 +19,7 @@ import re
 
 from pyspark.sql import SparkSession
 
+BROADCAST_BYTES = 64 * 1024 * 1024  # a join side up to this size is sent to every executor
 WAREHOUSE_CONF = "starforge.warehouse.dir"
 
 
@@ -37,6 +38,8 @@ def create_session(app_name: str = "starforge", master: str | None = None,
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.autoBroadcastJoinThreshold", str(BROADCAST_BYTES))
+        .config("spark.sql.adaptive.autoBroadcastJoinThreshold", str(BROADCAST_BYTES))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
