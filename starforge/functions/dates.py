@@ -54,6 +54,10 @@ def week_start(c: str | Column) -> Column:
     return F.date_sub(_col(c), F.weekday(_col(c)))
 
 
+#: Parts of a day; spines and differences in them are timestamps without time zone.
+CLOCK_PARTS = ("hour", "minute", "second")
+
+
 def month_start(c: str | Column) -> Column:
     """First day of the month of a date."""
     return F.trunc(_col(c), "month")
@@ -69,10 +73,14 @@ def intervals_between(start: str | Column, end: str | Column, datepart: str) ->
     """Number of ``datepart`` boundaries crossed from ``start`` to ``end`` (negative when reversed).
 
     Days count calendar days; weeks start on Monday; months, quarters and
-    years count calendar period changes.  NULL when either side is NULL.
+    years count calendar period changes; hours, minutes and seconds count turns
+    of the clock, without time zone.  NULL when either side is NULL.
     """
     s, e = _col(start), _col(end)
     part = datepart.lower()
+    if part in CLOCK_PARTS:
+        s, e = (F.date_trunc(part, c.cast("timestamp_ntz")).cast("timestamp_ntz") for c in (s, e))
+        return F.timestamp_diff(part, s, e)
     if part == "day":
         out = F.datediff(e, s)
     elif part == "week":

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from starforge.functions.cleaning import blank_to_null as blank_to_null_columns
 from starforge.functions.cleaning import restore_integer_keys as restore_integer_columns
 from starforge.functions.cleaning import sanitize_text, select_except
-from starforge.jobs.common import raw_tables
+from starforge.jobs.common import raw_tables, star_store
+from starforge.operators.approx import frequent_value_sketches, top_values_of_span
 from starforge.operators.reshape import union_tables
 from starforge.plans import reports as R
 from starforge.plans import star
@@ -499,3 +500,65 @@ def product_line_revenue_matrix(spark, source_dir):
     """Revenue per order month with one column for each product line."""
     t = _t(spark, source_dir, "order_headers", "orderdetails", "products")
     return R.product_line_revenue_matrix(t["order_headers"], t["orderdetails"], t["products"])
+
+
+def rolling_top_products(spark, source_dir):
+    """The ten products on the most order lines of the last twelve months, for every month."""
+    t = raw_tables(spark, source_dir, "order_headers", "orderdetails")
+    return R.rolling_top_products(t["order_headers"], t["orderdetails"])
+
+
+ROLLING_TOP_PRODUCTS_SQL = f"""
+WITH l AS (SELECT date_trunc('month', orderDate) AS m, productCode FROM ({ORDER_LINES_JOINED_SQL}) WHERE orderDate IS NOT NULL AND productCode IS NOT NULL),
+     months AS (SELECT unnest(generate_series(min(m)::TIMESTAMP, max(m)::TIMESTAMP, INTERVAL 1 MONTH)) AS month_start FROM l),
+     c AS (SELECT month_start, productCode, count(*) AS line_count FROM months JOIN l ON m <= month_start AND m > month_start - INTERVAL 12 MONTH GROUP BY ALL)
+SELECT CAST(month_start AS DATE), row_number() OVER (PARTITION BY month_start ORDER BY line_count DESC, productCode) AS position, productCode, line_count,
+       line_count / sum(line_count) OVER (PARTITION BY month_start) AS share
+FROM c QUALIFY position <= 10"""
+
+
+def unposted_payments(spark, source_dir):
+    """Payments missing from the SQL-model payment fact, with the reason."""
+    raw = raw_tables(spark, source_dir)
+    dims = star.build_dimensions(raw, "elt")
+    return R.unposted_payments(raw["payments"], dims["dim_customer"], dims["dim_date"])
+
+
+UNPOSTED_PAYMENTS_SQL = """
+SELECT * FROM (
+  SELECT customerNumber, checkNumber, paymentDate, amount,
+         CASE WHEN paymentDate IS NULL THEN 'no_date'
+              WHEN paymentDate < (SELECT min(orderDate) FROM order_headers) OR paymentDate >= (SELECT max(orderDate) FROM order_headers) THEN 'outside_calendar'
+              WHEN customerNumber IS NULL THEN 'no_customer'
+              WHEN customerNumber NOT IN (SELECT customerNumber FROM customers WHERE customerNumber IS NOT NULL) THEN 'unknown_customer' END AS reason
+  FROM payments) WHERE reason IS NOT NULL"""
+
+
+def order_stock_allocation(spark, source_dir):
+    """What each open order gets of the stock on hand, what it lacks, and whether it can ship complete."""
+    t = raw_tables(spark, source_dir, "order_headers", "orderdetails", "products")
+    return R.order_stock_allocation(t["order_headers"], t["orderdetails"], t["products"])
+
+
+ORDER_STOCK_ALLOCATION_SQL = """
+WITH o AS (SELECT orderNumber, min(orderDate) AS order_date FROM order_headers
+           WHERE orderNumber IS NOT NULL AND shippedDate IS NULL AND status IS DISTINCT FROM 'Cancelled' GROUP BY ALL),
+     w AS (SELECT orderNumber, productCode, order_date, CAST(sum(quantityOrdered) AS BIGINT) AS q
+           FROM orderdetails JOIN o USING (orderNumber) GROUP BY ALL HAVING sum(quantityOrdered) > 0),
+     s AS (SELECT productCode AS code, greatest(max(quantityInStock), 0) AS stock FROM products GROUP BY ALL),
+     r AS (SELECT w.*, coalesce(stock, 0) - coalesce(sum(q) OVER (PARTITION BY productCode ORDER BY order_date NULLS LAST, orderNumber
+                                                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS room
+           FROM w LEFT JOIN s ON productCode = code),
+     g AS (SELECT *, CAST(greatest(0, least(q, room)) AS BIGINT) AS given FROM r)
+SELECT orderNumber, productCode, order_date, q, given, q - given, max(q - given) OVER (PARTITION BY orderNumber) = 0 FROM g"""
+
+
+def recent_top_products(spark, source_dir):
+    """The twenty products most often ordered in the last twelve months, estimated from monthly sketches.
+
+    Sketches of finished months can be kept: a new night adds one month and merges twelve.
+    """
+    t = raw_tables(spark, source_dir, "order_headers", "orderdetails")
+    lines = R.order_lines_joined(t["order_headers"], t["orderdetails"]).withColumn("month", F.trunc("orderDate", "month"))
+    sketches = star_store(spark, "product_sketches", source_dir).store("monthly_products", frequent_value_sketches(lines.where("month is not null"), "month", "productCode"))
+    return top_values_of_span(sketches.where(F.col("month") > F.add_months(sketches.agg(F.max("month")).scalar(), -12)), "productCode", 20)

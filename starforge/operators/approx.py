@@ -70,3 +70,23 @@ def frequent_values(df: DataFrame, column: str, min_share: float, share_name: st
     counted = present.groupBy(column).agg(F.count(F.lit(1)).alias("__n"))
     share: Column = F.col("__n") / total
     return counted.where(share >= F.lit(min_share)).select(column, share.alias(share_name))
+
+
+def frequent_value_sketches(df: DataFrame, period: str, column: str, tracked: int = 4096) -> DataFrame:
+    """One row per ``period`` with a sketch of the most frequent non-NULL values of ``column``.
+
+    A sketch has a fixed size and can be merged with those of other periods.  ``tracked`` is the number of
+    values it may hold.
+    """
+    present = df.where(F.col(column).isNotNull())
+    return present.groupBy(period).agg(F.expr(f"approx_top_k_accumulate(`{column}`, {tracked})").alias("sketch"), F.count("*").alias("rows"))
+
+
+def top_values_of_span(sketches: DataFrame, column: str, k: int, count_name: str = "est_rows") -> DataFrame:
+    """The ``k`` most frequent values over all given sketches, with estimated counts.
+
+    As long as the span has no more distinct values than the sketches track, counts are exact; beyond, each is
+    too high by at most 4 * rows / tracked.
+    """
+    merged = sketches.agg(F.expr("approx_top_k_combine(sketch)").alias("sketch"))
+    return merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {k})"))).toDF(column, count_name)

@@ -7,9 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Spark names of the periods a date spine can step by.
-_UNITS = {"day": "DAY", "week": "WEEK", "month": "MONTH", "quarter": "QUARTER", "year": "YEAR"}
-
+from starforge.functions.dates import CLOCK_PARTS, intervals_between
 
 def date_range(df: DataFrame, column: str, lo: str = "min_date", hi: str = "max_date") -> DataFrame:
     """Exactly one row with the smallest and largest non-NULL value of ``column``."""
@@ -28,26 +26,27 @@ def _lit_date(value) -> Column:
         return value
     if isinstance(value, (dt.date, dt.datetime)):
         return F.lit(value)
-    return F.to_date(F.lit(str(value)))
+    return F.lit(str(value)).cast("timestamp_ntz" if ":" in str(value) else "date")
 
 
 def spine_from_bounds(bounds: DataFrame, start: str, end: str, datepart: str = "day",
                       include_end: bool = False, name: str | None = None) -> DataFrame:
-    """Periods ``start + i * datepart`` from a one-row frame of bounds.
+    """``start``, ``start + 1 datepart``, ... from a one-row frame of bounds.
 
-    The end is excluded unless ``include_end``; an empty or reversed span gives
-    no rows (``sequence`` would count backwards, so that case is guarded).
+    There are as many rows as period boundaries lie between the bounds, so months from 15 January to
+    20 March give 15 January and 15 February; ``include_end`` adds one.  An empty or reversed span gives
+    no rows.  Parts of a day give timestamps without time zone, all others dates.
     """
-    unit = _UNITS[datepart]
-    name = name or f"date_{datepart}"
-    s, e = F.col(start), F.col(end)
-    step = F.expr(f"INTERVAL 1 {unit}")
-    if datepart == "day":
-        last = e if include_end else F.date_sub(e, 1)
+    s, i = F.col(start), F.col("__i")
+    last = intervals_between(start, end, datepart).cast("long") - (0 if include_end else 1)
+    steps = bounds.select(start, F.explode(F.when(last >= 0, F.sequence(F.lit(0).cast("long"), last))).alias("__i"))
+    if datepart in CLOCK_PARTS:
+        value = F.timestamp_add(datepart, i, s.cast("timestamp_ntz"))
+    elif datepart in ("day", "week"):
+        value = F.date_add(s, (i * (7 if datepart == "week" else 1)).cast("int"))
     else:
-        last = e if include_end else F.expr(f"`{end}` - INTERVAL 1 DAY")
-    arr = F.when(s.isNotNull() & e.isNotNull() & (last >= s), F.sequence(s, last, step))
-    return bounds.select(F.explode(arr).alias(name))
+        value = F.add_months(s, (i * {"month": 1, "quarter": 3, "year": 12}[datepart]).cast("int"))
+    return steps.select(value.alias(name or f"date_{datepart}"))
 
 
 def date_spine(spark: SparkSession, datepart: str, start, end, include_end: bool = False,

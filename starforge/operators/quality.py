@@ -46,6 +46,18 @@ def check_unique(df: DataFrame, column: str, count_name: str = "n_records") -> D
             .agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1))
 
 
+def check_unique_integers(df: DataFrame, column: str, count_name: str = "n_records") -> DataFrame:
+    """:func:`check_unique` for integers that lie close together, such as issued numbers.
+
+    Each stretch of 32,768 numbers is one bitmap of 4 KB, merged before the shuffle.  Only where a stretch has
+    more rows than bits are its numbers grouped one by one.
+    """
+    keys = df.where(F.col(column).isNotNull()).select(column, F.bitmap_bucket_number(column).alias("__stretch"))
+    repeated = (keys.groupBy("__stretch").agg(F.count("*").alias("rows"), F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(column))).alias("bits"))
+                .where("rows > bits").select("__stretch"))
+    return check_unique(keys.join(repeated, "__stretch", "left_semi"), column, count_name)
+
+
 def check_relationships(df: DataFrame, column: str, to: DataFrame, field: str) -> DataFrame:
     """Rows whose non-NULL ``column`` matches no ``to.field``."""
     parents = to.select(F.col(field).alias("__parent")).where(F.col("__parent").isNotNull()).distinct()

@@ -362,3 +362,54 @@ def product_line_revenue_matrix(order_headers: DataFrame, orderdetails: DataFram
                .agg(F.sum("revenue").alias("revenue")))
     found = [r[0] for r in lines.select(F.coalesce("line", F.lit("no_line")).alias("line")).distinct().collect()]
     return pivot(by_line, ["order_month"], "line", sorted({*found, "no_line"}), then_value=F.col("revenue"), else_value=0.0)
+
+
+def rolling_top_products(order_headers: DataFrame, orderdetails: DataFrame, months: int = 12, k: int = 10) -> DataFrame:
+    """Per calendar month, the ``k`` products on the most order lines in the ``months`` months that end with it.
+
+    Lines are counted per month first; each count then goes to every list whose span holds its month.
+    """
+    lines = order_lines_joined(order_headers, orderdetails).where("orderDate is not null and productCode is not null")
+    monthly = lines.groupBy(month_start("orderDate").alias("month"), "productCode").agg(F.count("*").alias("n"))
+    newest = monthly.agg(F.max("month")).scalar()
+    lists = F.explode(F.transform(F.sequence(F.lit(0), F.lit(months - 1)), lambda i: F.add_months("month", i)))
+    spans = (monthly.select(lists.alias("month_start"), "productCode", "n").where(F.col("month_start") <= newest)
+             .groupBy("month_start", "productCode").agg(F.sum("n").alias("line_count")))
+    totals = spans.groupBy("month_start").agg(F.sum("line_count").alias("all_lines"))
+    ranked = spans.withColumn("position", F.row_number().over(Window.partitionBy("month_start").orderBy(F.desc("line_count"), "productCode")))
+    return ranked.where(F.col("position") <= k).join(totals, "month_start").select(
+        "month_start", "position", "productCode", "line_count", (F.col("line_count") / F.col("all_lines")).alias("share"))
+
+
+def unposted_payments(payments: DataFrame, dim_customer: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Payments that the payment fact leaves out, with the first reason that applies."""
+    known = dim_customer.select(F.col("customerNumber").alias("known")).distinct()
+    days = dim_date.select(F.col("FullDate").alias("day"))
+    found = payments.join(days, F.col("paymentDate") == F.col("day"), "left").join(known, F.col("customerNumber") == F.col("known"), "left")
+    reason = (F.when(F.col("paymentDate").isNull(), "no_date").when(F.col("day").isNull(), "outside_calendar")
+              .when(F.col("customerNumber").isNull(), "no_customer").when(F.col("known").isNull(), "unknown_customer"))
+    return found.select("customerNumber", "checkNumber", "paymentDate", "amount", reason.alias("reason")).where("reason is not null")
+
+
+def order_stock_allocation(order_headers: DataFrame, orderdetails: DataFrame, products: DataFrame) -> DataFrame:
+    """Give each product's stock to the open orders that want it, oldest order first.
+
+    What earlier days take is summed per product and day, so only one day's orders of a product meet in a window.
+    """
+    orders = (order_headers.where("orderNumber is not null and shippedDate is null and (status is null or status != 'Cancelled')")
+              .groupBy("orderNumber").agg(F.min("orderDate").alias("order_date")))
+    wanted = (orderdetails.groupBy("orderNumber", "productCode").agg(F.sum("quantityOrdered").alias("quantity_ordered"))
+              .where("quantity_ordered > 0").join(orders, "orderNumber"))
+    stock = products.groupBy(F.col("productCode").alias("code")).agg(F.greatest(F.max("quantityInStock"), F.lit(0)).alias("stock"))
+    before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    days = (wanted.groupBy("productCode", "order_date").agg(F.sum("quantity_ordered").alias("taken"))
+            .withColumn("earlier", F.coalesce(F.sum("taken").over(before("productCode").orderBy(F.col("order_date").asc_nulls_last())), F.lit(0)))
+            .join(stock, F.col("productCode") == F.col("code"), "left")
+            .select(F.col("productCode").alias("product"), F.col("order_date").alias("day"), (F.coalesce("stock", F.lit(0)) - F.col("earlier")).alias("left")))
+    same_day = F.coalesce(F.sum("quantity_ordered").over(before("productCode", "order_date").orderBy("orderNumber")), F.lit(0))
+    given = (wanted.withColumn("today", same_day)
+             .join(days, F.col("productCode").eqNullSafe(F.col("product")) & F.col("order_date").eqNullSafe(F.col("day")))
+             .withColumn("quantity_allocated", F.greatest(F.lit(0), F.least("quantity_ordered", F.col("left") - F.col("today"))))
+             .withColumn("quantity_short", F.col("quantity_ordered") - F.col("quantity_allocated")))
+    complete = F.max("quantity_short").over(Window.partitionBy("orderNumber")) == 0
+    return given.select("orderNumber", "productCode", "order_date", "quantity_ordered", "quantity_allocated", "quantity_short", complete.alias("ships_complete"))

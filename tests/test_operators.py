@@ -2,12 +2,13 @@
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.operators import generators, quality as Q, reshape, sequence
+from starforge.operators import approx, generators, quality as Q, reshape, sequence
 from starforge.operators.ordered import neighbour_value, running_max_before
 from starforge.sources import sinks
 
@@ -54,6 +55,30 @@ def test_generators(spark):
     assert len(spine) == 9 and spine[-1] == dt.date(2018, 1, 9)
     assert generators.date_spine(spark, "day", "2018-01-01", "2018-01-01").count() == 0
     assert generators.date_spine(spark, "day", "2018-01-01", "2018-01-01", include_end=True).count() == 1
+    spine = lambda part, a, b, **kw: [r[0] for r in generators.date_spine(spark, part, a, b, **kw).collect()]
+    assert spine("month", "2024-01-15", "2024-03-20") == [dt.date(2024, 1, 15), dt.date(2024, 2, 15)]
+    assert spine("week", "2024-01-01", "2024-01-10", include_end=True) == [dt.date(2024, 1, 1), dt.date(2024, 1, 8)]
+    assert spine("quarter", "2024-03-01", "2023-03-01") == []
+    assert spine("hour", "2024-01-01 22:30:00", "2024-01-02 00:10:00") == [dt.datetime(2024, 1, 1, 22, 30), dt.datetime(2024, 1, 1, 23, 30)]
+
+
+def test_repeated_integers_are_found_by_bitmaps(spark):
+    numbers = [*range(100_000), 7, 7, 99_999, 5_000_000_000, 5_000_000_000, -3, -3, None, None]
+    df = spark.createDataFrame([(n,) for n in numbers], "n long").repartition(6)
+    assert sorted(rows(Q.check_unique_integers(df, "n"))) == sorted(rows(Q.check_unique(df, "n"))) == [
+        (-3, 2), (7, 3), (99_999, 2), (5_000_000_000, 2)]
+
+
+def test_sketches_of_months_are_merged_within_their_error(spark):
+    rng = random.Random(6)
+    lines = [(m, f"p{int(rng.paretovariate(0.7)) % 3000}") for m in range(6) for _ in range(5000)] + [(2, None)]
+    df = spark.createDataFrame(lines, "month int, product string").repartition(5)
+    exact = Counter(p for m, p in lines if m >= 3)
+    for tracked, error in ((8192, 0), (256, 4 * 15_000 / 256)):
+        span = approx.frequent_value_sketches(df, "month", "product", tracked).where("month >= 3")
+        found = rows(approx.top_values_of_span(span, "product", 5))
+        assert len(found) == 5 and all(0 <= n - exact[p] <= error for p, n in found)
+        assert all(p in dict(found) for p, n in exact.items() if n > sorted(exact.values())[-6] + error)
 
 
 def test_sequence_keys_dense_with_hot_ties(spark):
