@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starforge.llm import (decontamination, divergence, infilling, inner_products, licenses, mixing, repetition, sharding, simhash, substrings,
                            surrogates, toxicity, warc)
-from starforge.session import warehouse_root
+from starforge.session import job_location, warehouse_root
 
 SHARDS = 8
 
@@ -84,13 +84,15 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The training shard of every document, its place there, and its virtual slot; shards weigh nearly the same."""
+    """The training shard of every document, its place there, and its virtual slot; shards weigh nearly the same.
+
+    The map from slots to shards is kept with the warehouse, one for each source folder.
+    """
     docs = table(spark, source_dir, "documents").select("doc_id", "text")
-    sharded = sharding.assign_shards(docs, SHARDS).select(
-        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "virtual_slot")
-    placed = sharding.with_places(sharded, [F.col("doc_id"), F.col("text_crc32")])
-    return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+    placed = sharding.with_places(sharding.assign_shards(docs, SHARDS, map_path=job_location(spark, "shard_map", source_dir)))
+    return placed.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+                         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
+                         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 
 
 def source_differences(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,7 +23,6 @@ from starforge.llm.sizes import broadcast_if_small
 from starforge.session import ensure_checkpoint_dir
 
 BLOCK_WORDS = 50_000
-FILES_PER_SHARD = 64
 
 
 def word_count(text: Column) -> Column:
@@ -72,7 +71,8 @@ def _draw(room: float, keys: np.ndarray, sizes: np.ndarray) -> list[int]:
         if sizes[i] <= room:
             taken.append(int(keys[i]))
             room -= sizes[i]
-    left = [i for i in order if int(keys[i]) not in set(taken) and sizes[i] < 2 * room]
+    chosen = set(taken)
+    left = [i for i in order if int(keys[i]) not in chosen and sizes[i] < 2 * room]
     return taken + [int(keys[min(left, key=lambda i: sizes[i])])] if left else taken
 
 
@@ -153,10 +153,16 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats:
         word_count(docs[text_col]).alias("size"), "_plan.source_size", "_plan.target", taken.alias("shards"))).drop("_key", "_plan")
 
 
-def mix_sources(docs: DataFrame, shard_col: str = "mix_shard", seed: int = 17, id_col: str = "doc_id", **settings) -> DataFrame:
-    """The mix itself: each row as often as it is taken, with its output shard, shuffled inside shards."""
-    planned = plan_mix(docs, seed=seed, id_col=id_col, plan_col="_mix", **settings)
-    copies = planned.select(*docs.columns, F.posexplode("_mix.shards").alias("_copy", shard_col))
-    copies = copies.withColumn("_order", F.xxhash64(F.lit(seed), id_col, "_copy"))
-    return (copies.repartition(shard_col, F.pmod("_order", F.lit(FILES_PER_SHARD)))
-            .sortWithinPartitions(shard_col, "_order").drop("_copy", "_order"))
+def mix_sources(docs: DataFrame, shards: int = 8, shard_col: str = "mix_shard", seed: int = 17, id_col: str = "doc_id", text_col: str = "text",
+                source_col: str = "source", **settings) -> DataFrame:
+    """The mix itself: each row as often as it is taken, with its output shard, shuffled inside shards.
+
+    Other columns are kept whatever their names.
+    """
+    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), docs[source_col].alias("source"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    planned = plan_mix(rows, shards=shards, seed=seed, id_col="id", text_col="text", source_col="source", **settings)
+    copies = planned.select("row", F.xxhash64(F.lit(seed), "id", "text").alias("key"), F.posexplode("mix.shards").alias("copy", "shard"))
+    dealt = copies.select("row", "shard", F.xxhash64("key", "copy").alias("order"))
+    tasks = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // shards)  # of each shard
+    return (dealt.repartition("shard", F.pmod("order", F.lit(tasks))).sortWithinPartitions("shard", "order")
+            .select(*[F.col("row")[c].alias(c) for c in docs.columns if c.lower() != shard_col.lower()], F.col("shard").alias(shard_col)))

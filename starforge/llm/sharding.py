@@ -1,10 +1,10 @@
 """Training shards of near-equal bytes over a fixed number of virtual slots.
 
-A record's text decides its slot for ever; a small table maps slots to shards.  The bytes of
-each slot are summed and the map is edited until the shards weigh nearly the same, moving as few
-slots as it takes.  Each edit is a new version of the map, so a shard can be rebuilt as it was.
-Equal texts share a slot.  Only a text that alone outweighs a small part of a shard is spread, by
-record id, over slots of its own choosing.
+A record's text decides its slot for ever, whatever else is in the corpus; a small table maps slots to
+shards.  The bytes of each slot are summed and the map is edited until the shards weigh nearly the same,
+moving as few slots as it takes.  Each edit is a new version of the map, so a shard can be rebuilt as it was.
+
+Equal texts share a slot and so a shard.  Shards are near equal as long as the copies of no text outweigh one.
 
 Records go through DataFrame expressions only.  The map has ``SLOTS`` rows at any data size.
 """
@@ -13,30 +13,17 @@ from __future__ import annotations
 
 import heapq
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLOTS = 4096
+PARTS = 32
 
 
-def _slot(key: Column, slots: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
-
-
-def with_virtual_slots(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", slots: int = SLOTS,
-                       slot_col: str = "virtual_slot") -> DataFrame:
-    """Add each record's slot.  NULL texts count as one text, of one byte.
-
-    Texts whose copies make up more than 1 / ``slots`` of all bytes are at most ``slots``, so their
-    list can be broadcast at any data size.  Their copies are dealt to slots by record id.
-    """
-    size = F.coalesce(F.octet_length(docs[text_col]), F.lit(0)) + F.lit(1).cast("long")
-    texts = docs.select(F.xxhash64(docs[text_col]).alias("_text"), size.alias("size")).groupBy("_text").agg(F.sum("size").alias("size"))
-    total = texts.agg(F.sum("size").alias("total"))
-    heavy = texts.join(F.broadcast(total), F.col("size") * slots > F.col("total")).select("_text", F.lit(True).alias("_heavy"))
-    marked = docs.join(F.broadcast(heavy), F.xxhash64(docs[text_col]) == heavy["_text"], "left")
-    spread = F.when(F.col("_heavy"), F.xxhash64(docs[text_col], docs[id_col])).otherwise(F.xxhash64(docs[text_col]))
-    return marked.withColumn(slot_col, _slot(spread, slots)).drop(heavy["_text"], heavy["_heavy"])
+def virtual_slot(text: Column, slots: int = SLOTS) -> Column:
+    """The slot of a text; NULL counts as an empty one."""
+    return F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(slots)).cast("int")
 
 
 def first_map(slots: int, shards: int) -> list[int]:
@@ -84,20 +71,27 @@ def rebalanced(slot_map: list[int], slot_bytes: dict[int, int], shards: int, tol
         load[least] += slot_bytes[slot]
 
 
-def slot_sizes(records: DataFrame, size: Column, slot_col: str = "virtual_slot") -> dict[int, int]:
+def slot_sizes(records: DataFrame, size: Column, slot: Column) -> dict[int, int]:
     """Bytes per slot: at most one entry per slot, whatever the number of records."""
-    return {r[0]: r[1] for r in records.groupBy(slot_col).agg(F.sum(size)).collect()}
+    return {r[0]: r[1] for r in records.groupBy(slot).agg(F.sum(size)).collect()}
 
 
 def store_map(spark, path: str, slot_map: list[int], version: int) -> None:
-    """Add a version of the map to the table at path; a version that is there is replaced."""
+    """Add a version of the map to the table at path; a version that is there is never replaced."""
     rows = spark.createDataFrame(list(enumerate(slot_map)), "slot int, shard int")
-    rows.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/version={version}")
+    rows.coalesce(1).write.mode("error").parquet(f"{path.rstrip('/')}/version={version}")
 
 
-def load_map(spark, path: str, version: int) -> list[int]:
-    """The stored map of one version."""
-    return [r.shard for r in spark.read.parquet(f"{path.rstrip('/')}/version={version}").orderBy("slot").collect()]
+def load_map(spark, path: str, version: int | None = None) -> tuple[int, list[int]]:
+    """Number and content of one version of the stored map, by default the newest; (0, []) if there is none."""
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, []
+    version = stored.agg(F.max("version")).first()[0] if version is None else version
+    return version, [r.shard for r in stored.where(F.col("version") == version).orderBy("slot").collect()]
 
 
 def shard_of(slot: Column, slot_map: list[int]) -> Column:
@@ -105,29 +99,36 @@ def shard_of(slot: Column, slot_map: list[int]) -> Column:
     return F.get(F.array(*map(F.lit, slot_map)), slot)
 
 
-def assign_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text", slots: int = SLOTS,
-                  slot_map: list[int] | None = None, map_path: str | None = None, version: int = 1) -> DataFrame:
-    """Add ``virtual_slot`` and ``shard`` to every record, with the map rebalanced for these records.
+def assign_shards(docs: DataFrame, shards: int, text_col: str = "text", slots: int = SLOTS, map_path: str | None = None,
+                  shard_col: str = "shard", slot_col: str = "virtual_slot") -> DataFrame:
+    """Add ``slot_col`` and ``shard_col`` to every record.
 
-    ``slot_map`` is the map in force before (default: slots in turn).  With ``map_path`` the edited
-    map is stored there as ``version``.  An empty table gets the map unedited.
+    With ``map_path`` the newest map stored there is in force.  It is edited only as far as these records need
+    for even shards, and an edited map is stored as the next version.  Without, slots are dealt in turn first.
     """
-    records = with_virtual_slots(docs, id_col, text_col, slots)
-    size = F.coalesce(F.octet_length(records[text_col]), F.lit(0)) + F.lit(1).cast("long")
-    edited = rebalanced(slot_map or first_map(slots, shards), slot_sizes(records, size), shards)
-    if map_path:
-        store_map(docs.sparkSession, map_path, edited, version)
-    return records.withColumn("shard", shard_of(F.col("virtual_slot"), edited))
+    size = F.coalesce(F.octet_length(docs[text_col]), F.lit(0)) + F.lit(1).cast("long")
+    slot = virtual_slot(docs[text_col], slots)
+    version, before = load_map(docs.sparkSession, map_path) if map_path else (0, [])
+    edited = rebalanced(before or first_map(slots, shards), slot_sizes(docs, size, slot), shards)
+    if map_path and edited != before:
+        store_map(docs.sparkSession, map_path, edited, version + 1)
+    return docs.withColumns({slot_col: slot, shard_col: shard_of(slot, edited)})
 
 
-def with_places(records: DataFrame, order: list[Column], place_col: str = "slot") -> DataFrame:
+def with_places(records: DataFrame, id_col: str = "doc_id", text_col: str = "text", place_col: str = "slot",
+                shard_col: str = "shard", slot_col: str = "virtual_slot") -> DataFrame:
     """Number the records of each shard 0, 1, 2, ... without gaps.
 
-    Records are numbered inside their virtual slot, and slots follow each other: no task sorts a shard.
+    Records are numbered inside small parts of their virtual slot, and the parts follow each other: no task
+    sorts a shard, nor all copies of one text.  Other columns are kept whatever their names.
     """
-    inside = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(*order)) - 1
-    counts = records.groupBy("shard", "virtual_slot").count()
-    before = counts.select(F.col("virtual_slot").alias("_slot"), F.coalesce(F.sum("count").over(
-        Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
-    return (records.withColumn("_inside", inside).join(F.broadcast(before), F.col("virtual_slot") == F.col("_slot"))
-            .withColumn(place_col, (F.col("_before") + F.col("_inside")).cast("long")).drop("_before", "_inside", "_slot"))
+    row = F.struct(*[records[c] for c in records.columns]).alias("row")
+    part = F.pmod(F.xxhash64(records[id_col], F.lit(PARTS)), F.lit(PARTS))
+    dealt = records.select(row, records[shard_col].alias("shard"), records[slot_col].alias("slot"), part.alias("part"),
+                           records[id_col].alias("id"), F.xxhash64(records[text_col]).alias("text"))
+    before = Window.partitionBy("shard").orderBy("slot", "part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = dealt.groupBy("shard", "slot", "part").count().select("slot", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
+    inside = F.row_number().over(Window.partitionBy("slot", "part").orderBy("id", "text")) - 1
+    placed = dealt.withColumn("inside", inside).join(F.broadcast(counts), ["slot", "part"])  # at most SLOTS * PARTS rows
+    kept = [F.col("row")[c].alias(c) for c in records.columns if c.lower() != place_col.lower()]
+    return placed.select(*kept, (F.col("before") + F.col("inside")).cast("long").alias(place_col))

@@ -281,7 +281,7 @@ def test_neutral_mentions_of_groups_are_not_toxic_in_other_languages(spark, grou
 
 def test_shards_weigh_the_same_and_places_have_no_gaps(spark, docs):
     table = docs.select("doc_id", "text").union(spark.range(1000, 3000).select("id", F.concat(F.lit("t"), F.repeat(F.col("id").cast("string"), (F.col("id") % 50).cast("int")))))
-    got = sharding.with_places(sharding.assign_shards(table, 4), [F.col("doc_id")]).collect()
+    got = sharding.with_places(sharding.assign_shards(table, 4)).collect()
     assert len(got) == table.count()
     load, places = [0] * 4, [[] for _ in range(4)]
     for r in got:
@@ -297,7 +297,23 @@ def test_map_edits_move_few_slots_and_are_kept_by_version(spark, tmp_path):
     assert 0.15 < sum(a != b for a, b in zip(old, new)) / 256 < 0.25
     sharding.store_map(spark, str(tmp_path), old, 1)
     sharding.store_map(spark, str(tmp_path), new, 2)
-    assert sharding.load_map(spark, str(tmp_path), 1) == old and sharding.load_map(spark, str(tmp_path), 2) == new
+    assert sharding.load_map(spark, str(tmp_path), 1) == (1, old) and sharding.load_map(spark, str(tmp_path)) == (2, new)
+    with pytest.raises(Exception):
+        sharding.store_map(spark, str(tmp_path), old, 2)
+
+
+def test_growth_moves_no_slot_and_copies_share_a_shard(spark, tmp_path):
+    texts = [prose(30 + i % 50, i) for i in range(1500)]
+    rows = [(i, t, 0, "x") for i, t in enumerate(texts)] + [(5000 + i, texts[7], 1, "copy") for i in range(60)] + [(None, None, 2, ""), (None, "", 2, "")]
+    table = lambda rows: spark.createDataFrame(rows, "doc_id long, text string, inside int, row string")
+    shards = lambda rows: sharding.with_places(sharding.assign_shards(table(rows), 4, map_path=str(tmp_path / "map"))).collect()
+    first, again = shards(rows), shards(rows)
+    assert sorted(map(repr, first)) == sorted(map(repr, again)) and sharding.load_map(spark, str(tmp_path / "map"))[0] == 1
+    assert len({r.shard for r in first if r.text == texts[7]}) == 1
+    slots = {(r.doc_id, r.text): r.virtual_slot for r in first}
+    grown = shards(rows + [(9000 + i, prose(90, 9000 + i), 0, "new") for i in range(700)])
+    assert all(slots.get((r.doc_id, r.text), r.virtual_slot) == r.virtual_slot for r in grown)
+    assert {r["row"] for r in first} == {"x", "copy", ""}
 
 
 def test_empty_tables_give_empty_results(spark, docs):
