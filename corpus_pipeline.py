@@ -9,11 +9,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starforge.llm import decontamination, mixing, repetition, sharding, simhash
 from starforge.llm.jobs import SHARDS, table
-from starforge.session import warehouse_root
+from starforge.session import job_location, warehouse_root
 
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -37,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Every document with its training shard and its place there."""
-    return sharding.with_places(sharding.assign_shards(docs, SHARDS), [F.col("doc_id")])
+    """Every document with its training shard and its place there; the map of shards is kept for the next run."""
+    return sharding.with_places(sharding.assign_shards(docs, SHARDS, map_path=job_location(spark, "pipeline_shard_map", source_dir)))
 
 
 STAGES = [
