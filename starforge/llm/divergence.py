@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.llm.sizes import broadcast_if_small
 from starforge.llm.words import lower_ascii, text_blocks
 from starforge.session import warehouse_root
 
@@ -179,7 +180,7 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
              .where("p > q").select("lang", "source", "part", "item", price(F.col("p"), F.col("q")).alias("value"))
              .withColumn("rank", F.row_number().over(by_group)).where(F.col("rank") <= top_terms))
 
-    chunks = classes.select("lang", "frequency", F.ceil(F.col("terms") / BLOCK_TERMS).alias("chunks"))
+    chunks = broadcast_if_small(classes.select("lang", "frequency", F.ceil(F.col("terms") / BLOCK_TERMS).alias("chunks")), 60)
     dealt = held.join(chunks, ["lang", "frequency"]).select(
         "lang", "frequency", F.pmod(F.xxhash64("term"), "chunks").alias("chunk"), "source", "term", "n", F.lit(None).cast("long").alias("room"))
     everywhere = rooms.join(chunks, "lang").select(
