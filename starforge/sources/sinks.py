@@ -126,13 +126,11 @@ def _clause(column: str, value) -> str:
 
 
 def partition_folders(spark: SparkSession, table: str) -> dict[str, str]:
-    """The folder of each partition of a catalog table, by its ``column = value`` clause."""
+    """The folder of each partition of a table, by its ``column = value`` clause, for one partition column."""
     out = {}
-    for row in spark.sql(f"SHOW PARTITIONS {quote(table)}").collect():
-        parts = [part.split("=", 1) for part in row.partition.split("/")]
-        clause = ", ".join(_clause(c, None if v == "__HIVE_DEFAULT_PARTITION__" else unquote(v)) for c, v in parts)
-        found = spark.sql(f"DESCRIBE EXTENDED {quote(table)} PARTITION ({clause})").where("col_name = 'Location'").first()
-        out[clause] = found.data_type
+    for folder in {unquote(file).rsplit("/", 1)[0] for file in spark.table(table).inputFiles()}:
+        column, value = folder.rsplit("/", 1)[1].split("=", 1)
+        out[_clause(column, None if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value))] = folder
     return out
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starforge.operators import quality, snapshots
 from starforge.plans.changes import record_night, restore_night
 from starforge.plans.warehouse import StarStore
+from starforge.streaming import sessions
 
 MAY, JUNE, JULY = (dt.date(2024, m, 1) for m in (5, 6, 7))
 
@@ -63,3 +64,17 @@ def test_row_checks_are_counted_while_rows_are_stored(spark, tmp_path):
     assert scans.value == 4
     assert held(store.read("violations_orders")) == [(1, None, ["empty"]), (3, -1, ["negative"]), (4, None, ["empty"])]
     assert store.read("violations_repeated").count() == 0
+
+
+def test_sessions_do_not_depend_on_arrival(spark, tmp_path):
+    minute = lambda m: dt.datetime(2024, 1, 1, 23, 0) + dt.timedelta(minutes=m)
+    # user 1: 0, 30, 60 join through a late event; 91 is a minute too far; user 2 buys twice under one id
+    first = [(1, 1, minute(0), "view"), (2, 1, minute(60), "purchase"), (3, 1, minute(91), "view"), (4, 2, minute(5), "purchase"), (9, None, minute(1), "view")]
+    late = [(5, 1, minute(30), "view"), (2, 1, minute(60), "purchase"), (4, 2, minute(6), "purchase"), (6, 1, minute(-2000), "view"), (7, 2, None, "view")]
+    want = [(1, minute(-2000), minute(-2000), 1, 0), (1, minute(0), minute(60), 3, 1), (1, minute(91), minute(91), 1, 0), (2, minute(5), minute(6), 1, 1)]
+    events = lambda rows: spark.createDataFrame(rows, "event_id long, user_id long, ts timestamp_ntz, event_type string")
+    for name, batches in {"order": [first, late], "back": [late, first], "again": [first, late, late, []]}.items():
+        store = StarStore(spark, f"t_sessions_{name}", f"{tmp_path}/{name}")
+        for batch in batches:
+            sessions.add_events(store, events(batch))
+        assert held(store.read("user_sessions").drop("day")) == sorted(want, key=repr)
