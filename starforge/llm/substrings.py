@@ -3,13 +3,15 @@
 A byte goes if a string of ``LENGTH`` bytes that covers it also starts in a document with a smaller id.
 
 1. Every string of that length contains an anchor: the smallest hash of the 16-byte strings in it, so
-   equal strings have equal anchors.  Anchors that stand in one document only are dropped.
-2. Around each anchor left, the piece of text that holds all strings with this anchor is cut out.  Equal
-   pieces are merged and keep the smallest document id.  A piece that an earlier document has is covered.
-3. Pieces that share an anchor and differ meet in one block, for which a run-length index is built: the
-   Burrows-Wheeler transform of the block as runs, with a sample of the earliest document at the run and
-   match boundaries.  Each piece is streamed backwards through it, one LF step per byte, and at each byte
-   the index tells the earliest document with the same ``LENGTH`` bytes.
+   equal strings have equal anchors.  The piece of text around an anchor that holds all strings with this
+   anchor is known by hashes: one of the whole piece, and one of each side, the anchor with ``SIDE`` bytes
+   before or after it.  Only these hashes are compared between documents.
+2. A piece that an earlier document has too is covered.  Two different pieces share a string only if they
+   share a side, so a piece whose sides stand in no other document is done.
+3. Of the other pieces, one copy each is cut out of the texts.  Pieces that share an anchor meet in one block,
+   for which a run-length index is built: the Burrows-Wheeler transform of the block as runs, with a sample of
+   the earliest document at the run and match boundaries.  Each piece is streamed backwards through it, one LF
+   step per byte, and at each byte the index tells the earliest document with the same ``LENGTH`` bytes.
 
 Anchors with very many different pieces are not indexed: their strings are grouped one by one, which Spark
 spreads over all tasks.
@@ -30,24 +32,26 @@ from starforge.session import warehouse_root
 
 LENGTH = 50
 ANCHOR = 16
+REACH = LENGTH - ANCHOR  # bytes of a string that can stand before or after its anchor
+SIDE = REACH // 2  # a string goes on for so many bytes at one side of its anchor at least
 PLACE_BITS = np.uint64(28)
 BUCKET_BYTES = 16_000_000
 BLOCK_PIECES = 20_000
 INDEX_PIECES = 1_500
 PIECES_PER_ANCHOR = 20_000
-PLACES_COMPARED = 8
+COMPARED, SPEAKER, WANTED, COVERED = range(4)  # what a task sends an anchor for
 
 
 def anchors(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """(hash, place) of the anchors of all strings of LENGTH bytes that lie in one text of the block."""
-    n, none = len(block.data), (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    """Hashes of the 16 bytes at every place, and the places of the anchors of all strings of LENGTH bytes in one text."""
+    n = len(block.data)
     if n < LENGTH:
-        return none
+        return np.zeros(n, np.uint64), np.zeros(0, np.int64)
     padded = np.concatenate((block.data, np.zeros(16, np.uint8)))
     eight = lambda at: np.ndarray((n,), np.uint64, buffer=padded, offset=at, strides=(1,))
     hashes = mixed(mixed(eight(0)) + eight(8))
     least = (hashes >> PLACE_BITS << PLACE_BITS) | np.arange(n, dtype=np.uint64)
-    width, step = LENGTH - ANCHOR + 1, 1
+    width, step = REACH + 1, 1
     while step * 2 <= width:
         least, step = np.minimum(least[:-step], least[step:]), step * 2
     if width > step:
@@ -56,91 +60,133 @@ def anchors(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.diff(block.offsets)
     ends = np.repeat(block.offsets[1:], sizes)[: len(least)]
     place = (least & ((np.uint64(1) << PLACE_BITS) - np.uint64(1))).astype(np.int64)[np.arange(len(least)) + LENGTH <= ends]
-    place = place[np.diff(place, prepend=-1) != 0]
-    return hashes[place], place
+    return hashes, place[np.diff(place, prepend=-1) != 0]
 
 
-def _lists(values: np.ndarray, ends: np.ndarray, kind) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, kind))
+def piece_hashes(hashes: np.ndarray, place: np.ndarray, low: np.ndarray, high: np.ndarray) -> list[np.ndarray]:
+    """32-bit hashes of both sides of each anchor and of its whole piece, in texts from ``low`` to ``high``.
+
+    A side that the text cuts off is 0.
+    """
+
+    def joined(start: list[np.ndarray], value: np.ndarray) -> np.ndarray:
+        for at in start:
+            value = mixed(value) + hashes[at]
+        return np.maximum(mixed(value) >> np.uint64(32), np.uint64(1)).astype(np.uint32)
+
+    none, last = np.zeros(len(place), np.uint64), len(hashes) - 1
+    left = joined([np.maximum(place - SIDE, 0), np.maximum(place - 1, 0), place], none)
+    right = joined([place, np.minimum(place + SIDE - 1, last), np.minimum(place + SIDE, last)], none)
+    start, stop = np.maximum(place - REACH, low), np.minimum(place + LENGTH, high)
+    steps = [*range(-REACH, REACH, ANCHOR), REACH]
+    whole = joined([np.clip(place + o, start, stop - ANCHOR) for o in steps], ((place - start) * 256 + stop - start).astype(np.uint64))
+    return [np.where(place - SIDE >= low, left, 0).astype(np.uint32), np.where(place + ANCHOR + SIDE <= high, right, 0).astype(np.uint32), whole]
+
+
+def _groups(values: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(least id, greatest id, first index) of the rows with the same value, for every row."""
+    order = np.lexsort((ids, values))
+    first = np.flatnonzero(np.concatenate(([True], np.diff(values[order]) != 0)))
+    size = np.diff(np.append(first, len(values)))
+    out = [np.empty(len(values), np.int64) for _ in range(3)]
+    for target, of_group in zip(out, (ids[order[first]], ids[order[first + size - 1]], order[first])):
+        target[order] = np.repeat(of_group, size)
+    return tuple(out)
 
 
-def shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
-    """(key, place) of the anchors that stand in more than one document.
+def _piece_keys(left: np.ndarray, right: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return mixed((left.astype(np.uint64) << np.uint64(32) | right) + mixed(whole.astype(np.uint64)))
 
-    A batch of texts settles what it can see itself.  A hash that several of its texts have is sent to be
-    compared once; one that a single text has is sent with every place, as any of them may repeat another
-    document.  A text with more than PLACES_COMPARED places of a hash keeps them all without comparison, so
-    a passage in a third of all documents weighs no more in its bucket than a few places a batch.  Buckets
-    compare 32 bits of the hash; anchors that agree by chance, or stand in one document only, are sorted out
-    with their bytes, later.
+
+def repeated_pieces(texts: DataFrame, buckets: int) -> DataFrame:
+    """(key, id, start, length, at, piece_key) of the pieces that an earlier document has or may share a string with.
+
+    ``piece_key`` is NULL for a piece that an earlier document has.  A batch of texts settles what it sees itself:
+    it sends the earliest document of each piece, and where different documents share a side, one of them speaks
+    for all.  So a passage in a third of all documents weighs no more in its bucket than a few places a batch.
     """
 
     def send(batches):
         for batch in batches:
-            h, t, p, at = [], [], [], 0
+            found, at = [], 0
             for block in text_blocks(batch["text"]):
                 hashes, place = anchors(block)
                 text = block.text_of(place)
-                h.append(hashes)
-                t.append(at + text)
-                p.append(place - block.offsets[text])
+                low, high = block.offsets[text], block.offsets[text + 1]
+                found.append((hashes[place], at + text, place - low, high - low, *piece_hashes(hashes, place, low, high)))
                 at += len(block.offsets) - 1
-            if not sum(map(len, h)):
+            if not sum(len(f[0]) for f in found):
                 continue
-            h, t, p, key = np.concatenate(h), np.concatenate(t), np.concatenate(p), batch["key"].to_numpy()
-            order = np.argsort(h)
-            first = np.flatnonzero(np.concatenate(([True], np.diff(h[order]) != 0)))
-            places = np.diff(np.append(first, len(h)))
-            many = (np.minimum.reduceat(t[order], first) != np.maximum.reduceat(t[order], first)) | (places > PLACES_COMPARED)
-            known = np.zeros(len(h), bool)
-            known[order] = np.repeat(many, places)
-            speaks = ~known
-            speaks[order[first]] = True  # the first of a known hash speaks for it in its bucket
-            for bucket in range(buckets + 1):
-                own = np.flatnonzero(known if bucket == buckets else speaks & (h % np.uint64(buckets) == bucket))
+            anchor, text, place, size, *sides = map(np.concatenate, zip(*found))
+            ids = batch["id"].to_numpy()[text]
+            role = np.where(ids > _groups(_piece_keys(*sides), ids)[0], COVERED, COMPARED)
+            speaks = np.zeros(len(role), bool)
+            for side in sides[:2]:
+                own = np.flatnonzero((role != COVERED) & (side != 0))
                 if len(own):
-                    one = lambda x, kind: _lists(x, np.array([0, len(x)]), kind)
-                    texts, owner = np.unique(t[own], return_inverse=True)
-                    check = (h[own] >> np.uint64(32)).astype(np.uint32).view(np.int32) if bucket < buckets else np.zeros(0, np.int32)
+                    least, greatest, first = _groups(side[own], ids[own])
+                    speaks[own[first[least != greatest]]] = True
+                    role[own[least != greatest]] = WANTED
+            bucket = (anchor % np.uint64(buckets)).astype(np.int64)
+            aside = buckets + int(batch["key"][0].as_py()) % buckets
+            rows = [np.flatnonzero(role == COMPARED), np.flatnonzero(speaks), np.flatnonzero(role == WANTED), np.flatnonzero(role == COVERED)]
+            for kind, own in enumerate(rows):
+                to = bucket[own] if kind in (COMPARED, SPEAKER) else np.full(len(own), aside)
+                own = own[np.argsort(to, kind="stable")]
+                to = np.sort(to)
+                for part in np.split(own, np.flatnonzero(np.diff(to)) + 1) if len(own) else []:
+                    where = bucket[part[0]] if kind in (COMPARED, SPEAKER) else aside
+                    held, index, owner = np.unique(text[part], return_index=True, return_inverse=True)
+                    columns = [batch["key"].to_numpy()[held], batch["id"].to_numpy()[held], size[part][index].astype(np.int32), owner.astype(np.int32),
+                               place[part].astype(np.int32), *[s[part if kind != COVERED else part[:0]].view(np.int32) for s in sides]]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([bucket if bucket < buckets else buckets + int(key[texts[0]]) % buckets]), one(key[texts], pa.int64()),
-                         one(check, pa.int32()), one(owner.astype(np.int16), pa.int16()), one(p[own], pa.int32()), one(known[own].astype(np.int8), pa.int8())],
-                        names=["bucket", "texts", "hashes", "owners", "places", "known"])
+                        [pa.array([int(where)]), pa.array([kind], pa.int32()), *[pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c)) for c in columns]],
+                        names=["bucket", "kind", "keys", "ids", "sizes", "owners", "places", "lefts", "rights", "wholes"])
 
     def settle(table: pa.Table) -> pa.Table:
-        flat = lambda name: np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table[name].chunks])
-        key = np.concatenate([t.values.to_numpy()[o.values.to_numpy()] for t, o in zip(table["texts"], table["owners"])])
-        place = flat("places")
+        flat = lambda name: np.concatenate([c.flatten().to_numpy() for c in table[name].chunks])
+        texts, counts = (np.concatenate([c.value_lengths().to_numpy() for c in table[name].chunks]) for name in ("keys", "places"))
+        owner = flat("owners") + np.repeat(np.cumsum(texts) - texts, counts)
+        key, ids, size, place = flat("keys")[owner], flat("ids")[owner], flat("sizes")[owner], flat("places")
+        kind = np.repeat(table["kind"].to_numpy(), counts)
+        piece, covered = np.zeros(len(kind), np.uint64), kind == COVERED
+        sides = [flat(name).view(np.uint32) for name in ("lefts", "rights", "wholes")]
+        piece[~covered] = _piece_keys(*sides)
+        chosen = kind >= WANTED
         if table["bucket"][0].as_py() < buckets:
-            h = flat("hashes")
-            order = np.argsort(h)
-            first = np.flatnonzero(np.concatenate(([True], np.diff(h[order]) != 0)))
-            shared = np.minimum.reduceat(key[order], first) != np.maximum.reduceat(key[order], first)
-            found = order[np.repeat(shared, np.diff(np.append(first, len(h)))) & (flat("known")[order] == 0)]
-            key, place = key[found], place[found]
-        return pa.table({"key": pa.array(key, pa.int64()), "place": pa.array(place, pa.int32())})
+            covered = ids > _groups(piece, ids)[0]
+            chosen = covered.copy()
+            for side in sides[:2]:
+                own = np.flatnonzero(~covered & (side != 0) | (kind == SPEAKER) & (side != 0))
+                if len(own):
+                    least, greatest, first = _groups(side[own], ids[own])
+                    spoken = np.isin(side[own], side[own][kind[own] == SPEAKER])
+                    chosen[own[(least != greatest) | spoken]] = True
+            chosen &= kind == COMPARED
+        key, ids, size, place, piece, covered = (x[chosen] for x in (key, ids, size, place, piece, covered))
+        start = np.maximum(place - REACH, 0)
+        return pa.table({"key": key, "id": ids, "start": start, "length": np.minimum(place + LENGTH, size) - start, "at": place - start,
+                         "piece_key": pa.array(piece.view(np.int64), mask=covered)})
 
-    sent = texts.mapInArrow(send, "bucket long, texts array<long>, hashes array<int>, owners array<smallint>, places array<int>, known array<tinyint>")
-    return sent.groupBy("bucket").applyInArrow(settle, "key long, place int")
+    lists = "keys array<long>, ids array<long>, sizes array<int>, owners array<int>, places array<int>, lefts array<int>, rights array<int>, wholes array<int>"
+    sent = texts.mapInArrow(send, f"bucket long, kind int, {lists}")
+    return sent.groupBy("bucket").applyInArrow(settle, "key long, id long, start int, length int, at int, piece_key long")
 
 
 def cut_pieces(texts: DataFrame) -> DataFrame:
-    """(key, id, start, at, piece) for the anchors listed with each text; ``at`` is the anchor's place in the piece."""
+    """(piece_key, first, at, piece): the bytes of the ``pieces`` listed with each text."""
 
     def cut(batches):
         for batch in batches:
-            for i in range(len(batch)):
-                text = batch["text"][i].as_py()
-                place = batch["places"][i].values.to_numpy()
-                start = np.maximum(place - (LENGTH - ANCHOR), 0)
-                stop = np.minimum(place + LENGTH, len(text))
+            listed = batch["pieces"].combine_chunks() if isinstance(batch["pieces"], pa.ChunkedArray) else batch["pieces"]
+            for text, pieces in zip(batch["text"], listed):
+                text, fields = text.as_py(), pieces.values
+                start, length = (fields.field(name).to_pylist() for name in ("start", "length"))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(place), batch["key"][i].as_py()), pa.int64()),
-                     pa.array(np.full(len(place), batch["id"][i].as_py()), pa.int64()), pa.array(start, pa.int32()),
-                     pa.array((place - start).astype(np.int32)), pa.array([text[a:b] for a, b in zip(start.tolist(), stop.tolist())], pa.binary())],
-                    names=["key", "id", "start", "at", "piece"])
+                    [fields.field("piece_key"), fields.field("id"), fields.field("at"), pa.array([text[a: a + n] for a, n in zip(start, length)], pa.binary())],
+                    names=["piece_key", "first", "at", "piece"])
 
-    return texts.mapInArrow(cut, "key long, id long, start int, at int, piece binary")
+    return texts.select("text", "pieces").mapInArrow(cut, "piece_key long, first long, at int, piece binary")
 
 
 class RunLengthIndex:
@@ -230,11 +276,13 @@ def _with_partner(pieces: list[bytes], at: np.ndarray) -> np.ndarray:
 def earlier_strings(pieces: DataFrame, blocks: int) -> DataFrame:
     """(piece_key, offsets): where strings of LENGTH bytes start in a piece that an earlier document has too.
 
-    ``pieces`` has distinct (hash, at, piece) with ``first``, the smallest id of a document that has the piece.
+    ``pieces`` has (piece_key, at, piece) with ``first``, the smallest id of a document that has the piece.  A
+    piece may be listed again.
     """
 
     def index(table: pa.Table) -> pa.Table:
-        table = table.sort_by("hash")
+        table = table.sort_by([("hash", "ascending"), ("piece_key", "ascending")])
+        table = table.filter(pa.array(np.diff(table["piece_key"].to_numpy(), prepend=~table["piece_key"][0].as_py()) != 0))
         piece, first, group = table["piece"].to_pylist(), table["first"].to_numpy(), table["hash"].to_numpy()
         chosen = _with_partner(piece, table["at"].to_numpy())
         key, offsets, start = table["piece_key"].to_numpy(), [], 0
@@ -246,9 +294,9 @@ def earlier_strings(pieces: DataFrame, blocks: int) -> DataFrame:
             start = stop
         return pa.table({"piece_key": pa.array(key[chosen], pa.int64()), "offsets": pa.array(offsets, pa.list_(pa.int32()))})
 
-    crowded = pieces.groupBy("hash").agg(F.count("*").alias("n")).where(F.col("n") > PIECES_PER_ANCHOR).select("hash")
+    met = pieces.withColumn("hash", F.expr(f"xxhash64(substring(piece, at + 1, {ANCHOR}))"))
+    crowded = met.groupBy("hash").agg(F.count("*").alias("n")).where(F.col("n") > PIECES_PER_ANCHOR).select("hash")
     crowded = broadcast_if_small(crowded, 16)
-    met = pieces.withColumn("piece_key", F.xxhash64("piece"))
     found = (met.join(crowded, "hash", "left_anti").groupBy(F.pmod("hash", F.lit(blocks)))
              .applyInArrow(index, "piece_key long, offsets array<int>"))
     # anchors with more pieces: each string by itself
@@ -269,31 +317,26 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spark = docs.sparkSession
     folder = f"{warehouse_root(spark)}/repeated-strings/{uuid.uuid4().hex}"
     texts = docs.select(F.xxhash64(docs[id_col], docs[text_col]).alias("key"), F.coalesce(docs[id_col].cast("long"), F.lit(2**63 - 1)).alias("id"),
-                        F.coalesce(docs[text_col], F.lit("")).cast("binary").alias("text")).where(F.octet_length("text") >= LENGTH)
-    # a copy of an earlier document goes whole, and the rest is compared without it
-    whole = [F.xxhash64("text"), F.xxhash64(F.lit(1), "text")]
-    copied = texts.groupBy(whole[0].alias("a"), whole[1].alias("b")).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    copied = broadcast_if_small(copied.where("first_id < last_id").drop("last_id"), 32)
-    marked = texts.join(copied, (whole[0] == F.col("a")) & (whole[1] == F.col("b")), "left")
-    later = F.coalesce(F.col("id") > F.col("first_id"), F.lit(False))
-    span = lambda start, length: F.struct(start.cast("int").alias("start"), length.cast("int").alias("length"))
-    copies = marked.where(later).select("key", F.array(span(F.lit(0), F.octet_length("text"))).alias("spans")).distinct()
-    rest = marked.where(~later).select("key", "id", "text")
-
+                        docs[text_col].cast("binary").alias("text")).where(F.octet_length("text") >= LENGTH)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shared_anchors(rest.select("key", "text"), 1 + size // BUCKET_BYTES).write.parquet(f"{folder}/anchors", compression="zstd")
-    listed = spark.read.parquet(f"{folder}/anchors").groupBy("key").agg(F.array_sort(F.collect_set("place")).alias("places"))
-    cut_pieces(rest.join(broadcast_if_small(listed, 40 + 4 * F.size("places"), 48_000_000), "key")).write.parquet(f"{folder}/pieces", compression="zstd")
-    held = spark.read.parquet(f"{folder}/pieces")
-    anchor = F.expr(f"xxhash64(substring(piece, at + 1, {ANCHOR}))")
-    held.groupBy(anchor.alias("hash"), "at", "piece").agg(F.min("id").alias("first")).write.parquet(f"{folder}/distinct", compression="zstd")
+    repeated_pieces(texts, 1 + size // BUCKET_BYTES).write.parquet(f"{folder}/places", compression="zstd")
+    places = spark.read.parquet(f"{folder}/places")
+    open_pieces = places.where("piece_key is not null")
+    # one copy of each piece is cut out, from the earliest document that has it
+    (open_pieces.groupBy("piece_key").agg(F.min(F.struct("id", "key", "start", "length", "at")).alias("p")).select("piece_key", "p.*")
+     .write.parquet(f"{folder}/distinct", compression="zstd"))
     distinct = spark.read.parquet(f"{folder}/distinct")
-    offsets = earlier_strings(distinct, 1 + distinct.count() // BLOCK_PIECES)
-    firsts = distinct.groupBy(F.xxhash64("piece").alias("piece_key")).agg(F.min("first").alias("first")).join(offsets, "piece_key", "left")
-    spots = held.select("key", "id", "start", F.octet_length("piece").alias("length"), F.xxhash64("piece").alias("piece_key")).join(firsts, "piece_key")
-    spans = F.when(F.col("id") > F.col("first"), F.array(span(F.col("start"), F.col("length")))).otherwise(
-        F.transform("offsets", lambda o: span(F.col("start") + o, F.lit(LENGTH))))
-    return spots.where("id > first or offsets is not null").groupBy("key").agg(_union_of_spans()(F.flatten(F.collect_list(spans))).alias("spans")).union(copies)
+    listed = distinct.groupBy("key").agg(F.collect_list(F.struct("piece_key", "id", "start", "length", "at")).alias("pieces"))
+    listed = broadcast_if_small(listed, 40 + 32 * F.size("pieces"), 64_000_000)
+    cut_pieces(texts.join(listed, "key")).write.parquet(f"{folder}/pieces", compression="zstd")
+    offsets = earlier_strings(spark.read.parquet(f"{folder}/pieces"), 1 + distinct.count() // BLOCK_PIECES)
+    firsts = distinct.select("piece_key", F.col("id").alias("first")).join(offsets, "piece_key", "left")
+    span = lambda start, length: F.struct(start.cast("int").alias("start"), length.cast("int").alias("length"))
+    whole = F.array(span(F.col("start"), F.col("length")))
+    parts = F.when(F.col("id") > F.col("first"), whole).otherwise(F.transform("offsets", lambda o: span(F.col("start") + o, F.lit(LENGTH))))
+    spans = open_pieces.join(firsts, "piece_key").where("id > first or offsets is not null").select("key", parts.alias("spans"))
+    spans = spans.union(places.where("piece_key is null").select("key", whole))
+    return spans.groupBy("key").agg(_union_of_spans()(F.flatten(F.collect_list("spans"))).alias("spans"))
 
 
 def _union_of_spans():
