@@ -39,6 +39,7 @@ BUCKET_BYTES = 16_000_000
 BLOCK_PIECES = 20_000
 INDEX_PIECES = 1_500
 PIECES_PER_ANCHOR = 20_000
+ANCHORS_AT_ONCE = 300_000  # of one batch
 COMPARED, SPEAKER, WANTED, COVERED = range(4)  # what a task sends an anchor for
 
 
@@ -106,42 +107,53 @@ def repeated_pieces(texts: DataFrame, buckets: int) -> DataFrame:
     for all.  So a passage in a third of all documents weighs no more in its bucket than a few places a batch.
     """
 
+    def found_in(batch: pa.RecordBatch):
+        """Columns (anchor, text, place, text size, three hashes) of the anchors, some blocks of texts at a time."""
+        found, count, at = [], 0, 0
+        for block in text_blocks(batch["text"]):
+            hashes, place = anchors(block)
+            text = block.text_of(place)
+            low, high = block.offsets[text], block.offsets[text + 1]
+            found.append([hashes[place], *(x.astype(np.int32) for x in (at + text, place - low, high - low)), *piece_hashes(hashes, place, low, high)])
+            at, count = at + len(block.offsets) - 1, count + len(place)
+            if count > ANCHORS_AT_ONCE:
+                yield list(map(np.concatenate, zip(*found)))
+                found, count = [], 0
+        if count:
+            yield list(map(np.concatenate, zip(*found)))
+
     def send(batches):
         for batch in batches:
-            found, at = [], 0
-            for block in text_blocks(batch["text"]):
-                hashes, place = anchors(block)
-                text = block.text_of(place)
-                low, high = block.offsets[text], block.offsets[text + 1]
-                found.append((hashes[place], at + text, place - low, high - low, *piece_hashes(hashes, place, low, high)))
-                at += len(block.offsets) - 1
-            if not sum(len(f[0]) for f in found):
-                continue
-            anchor, text, place, size, *sides = map(np.concatenate, zip(*found))
-            ids = batch["id"].to_numpy()[text]
-            role = np.where(ids > _groups(_piece_keys(*sides), ids)[0], COVERED, COMPARED)
-            speaks = np.zeros(len(role), bool)
-            for side in sides[:2]:
-                own = np.flatnonzero((role != COVERED) & (side != 0))
-                if len(own):
-                    least, greatest, first = _groups(side[own], ids[own])
-                    speaks[own[first[least != greatest]]] = True
-                    role[own[least != greatest]] = WANTED
-            bucket = (anchor % np.uint64(buckets)).astype(np.int64)
-            aside = buckets + int(batch["key"][0].as_py()) % buckets
-            rows = [np.flatnonzero(role == COMPARED), np.flatnonzero(speaks), np.flatnonzero(role == WANTED), np.flatnonzero(role == COVERED)]
-            for kind, own in enumerate(rows):
-                to = bucket[own] if kind in (COMPARED, SPEAKER) else np.full(len(own), aside)
-                own = own[np.argsort(to, kind="stable")]
-                to = np.sort(to)
-                for part in np.split(own, np.flatnonzero(np.diff(to)) + 1) if len(own) else []:
-                    where = bucket[part[0]] if kind in (COMPARED, SPEAKER) else aside
-                    held, index, owner = np.unique(text[part], return_index=True, return_inverse=True)
-                    columns = [batch["key"].to_numpy()[held], batch["id"].to_numpy()[held], size[part][index].astype(np.int32), owner.astype(np.int32),
-                               place[part].astype(np.int32), *[s[part if kind != COVERED else part[:0]].view(np.int32) for s in sides]]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([int(where)]), pa.array([kind], pa.int32()), *[pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c)) for c in columns]],
-                        names=["bucket", "kind", "keys", "ids", "sizes", "owners", "places", "lefts", "rights", "wholes"])
+            keys, numbers = batch["key"].to_numpy(), batch["id"].to_numpy()
+            for anchor, text, place, size, *sides in found_in(batch):
+                ids = numbers[text]
+                role = np.where(ids > _groups(_piece_keys(*sides), ids)[0], COVERED, COMPARED).astype(np.int8)
+                speaks = np.zeros(len(role), bool)
+                for side in sides[:2]:
+                    own = np.flatnonzero((role != COVERED) & (side != 0))
+                    if len(own):
+                        least, greatest, first = _groups(side[own], ids[own])
+                        speaks[own[first[least != greatest]]] = True
+                        role[own[least != greatest]] = WANTED
+                bucket = (anchor % np.uint64(buckets)).astype(np.int32)
+                aside = buckets + int(keys[text[0]]) % buckets
+                for kind, chosen in enumerate((role == COMPARED, speaks, role == WANTED, role == COVERED)):
+                    own = np.flatnonzero(chosen)
+                    if kind in (COMPARED, SPEAKER):
+                        own = own[np.argsort(bucket[own], kind="stable")]
+                        parts = np.split(own, np.flatnonzero(np.diff(bucket[own])) + 1)
+                    else:
+                        parts = [own]
+                    for part in parts:
+                        if not len(part):
+                            continue
+                        held, index, owner = np.unique(text[part], return_index=True, return_inverse=True)
+                        columns = [keys[held], numbers[held], size[part][index], owner.astype(np.int32), place[part],
+                                   *[s[part if kind != COVERED else part[:0]].view(np.int32) for s in sides]]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([int(bucket[part[0]]) if kind in (COMPARED, SPEAKER) else aside]), pa.array([kind], pa.int32()),
+                             *[pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c)) for c in columns]],
+                            names=["bucket", "kind", "keys", "ids", "sizes", "owners", "places", "lefts", "rights", "wholes"])
 
     def settle(table: pa.Table) -> pa.Table:
         flat = lambda name: np.concatenate([c.flatten().to_numpy() for c in table[name].chunks])
