@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.jobs.common import raw_tables
+from starforge.operators.joins import lookup
 from starforge.plans import customers
+from starforge.session import job_database, job_location
+from starforge.sources.sinks import ensure_database, store_bucketed
+
+CUSTOMER_BUCKETS = 32
 
 
 def customer_master_groups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,3 +47,23 @@ WITH p AS (SELECT productCode, coalesce(min(lower(trim(productLine))), '') AS li
 SELECT customerNumber, row_number() OVER w AS rank, productCode, favourite, buyers / customers
 FROM t JOIN b USING (favourite) JOIN s USING (favourite) ANTI JOIN o USING (customerNumber, productCode)
 WINDOW w AS (PARTITION BY customerNumber ORDER BY buyers DESC, productCode) QUALIFY rank <= 10"""
+
+
+def orders_with_credit_limit(spark: SparkSession, source_dir: str, buckets: int = CUSTOMER_BUCKETS) -> DataFrame:
+    """Every order row with the highest credit limit of its customer.
+
+    Orders and customers are stored in buckets of the customer number first, so that this lookup and later ones
+    move no rows, also where the customers are too many to be sent to every task.
+    """
+    t = raw_tables(spark, source_dir, "order_headers", "customers")
+    database, location = job_database("by_customer", source_dir), job_location(spark, "by_customer", source_dir)
+    ensure_database(spark, database, location)
+    limits = (t["customers"].where(F.col("customerNumber").isNotNull()).groupBy("customerNumber").agg(F.max("creditLimit").alias("creditLimit")))
+    orders = store_bucketed(t["order_headers"], f"{database}.orders", f"{location}/orders", "customerNumber", buckets)
+    stored = store_bucketed(limits, f"{database}.credit_limits", f"{location}/credit_limits", "customerNumber", buckets)
+    return lookup(orders, stored, "customerNumber", ["creditLimit"]).select("orderNumber", "customerNumber", "orderDate", "creditLimit")
+
+
+ORDERS_WITH_CREDIT_LIMIT_SQL = """
+SELECT orderNumber, customerNumber, orderDate, creditLimit FROM order_headers
+LEFT JOIN (SELECT customerNumber, max(creditLimit) AS creditLimit FROM customers GROUP BY 1) USING (customerNumber)"""

@@ -82,6 +82,19 @@ def replace_rows(spark: SparkSession, df: DataFrame, name: str, location: str,
     return spark.table(name)
 
 
+def store_bucketed(df: DataFrame, name: str, location: str, key: str, buckets: int) -> DataFrame:
+    """Store the rows in ``buckets`` hash buckets of ``key``, in a new folder under ``location``.
+
+    Tables with equally many buckets of the same key are joined on it without moving either one.  Choose the number
+    so that a bucket of the largest table fits a task.
+    """
+    spark = df.sparkSession
+    _drop(spark, name)
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).format("parquet")
+     .option("path", f"{location.rstrip('/')}/version-{uuid.uuid4().hex}").saveAsTable(name))
+    return spark.table(name)
+
+
 def _home(spark: SparkSession, name: str) -> str:
     """The folder that holds the versions of a table."""
     rows = spark.sql(f"DESCRIBE FORMATTED {quote(name)}").where("col_name = 'Location'").collect()

@@ -1,5 +1,7 @@
 """Customer groups and recommendations on made-up customers."""
 
+from small_tables import write_small_tables
+from starforge.jobs.customers import orders_with_credit_limit
 from starforge.plans.customers import customer_master_groups, product_recommendations
 
 
@@ -21,3 +23,19 @@ def test_recommends_what_others_of_the_same_taste_ordered(spark):
     got = [tuple(r) for r in product_recommendations(heads, lines, products, count=1).orderBy("customerNumber").collect()]
     # customer 5 ties between its lines and takes the first, the one without a name; nobody shares it
     assert got == [(1, 1, "c", "cars", 2 / 3), (2, 1, "d", "cars", 1 / 3), (3, 1, "b", "cars", 2 / 3)]
+
+
+def test_lookup_in_stored_buckets_moves_no_rows(spark, tmp_path):
+    source = write_small_tables(spark, str(tmp_path))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = {name: spark.conf.get(name) for name in (limit, "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    for name in before:
+        spark.conf.set(name, "-1")
+    try:
+        found = orders_with_credit_limit(spark, source, buckets=4)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert {(r.orderNumber, r.creditLimit) for r in found.collect()} == {(1, 9.0), (2, None), (3, 9.0), (4, None)}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
