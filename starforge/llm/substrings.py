@@ -398,7 +398,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
         return pa.array(out, kind)
 
     of_batch.__annotations__ = {"texts": pa.Array, "spans": pa.Array, "return": pa.Array}
-    spans = broadcast_if_small(repeated_spans(docs, id_col, text_col).withColumnRenamed("key", "_key"), 40 + 40 * F.size("spans"))
-    joined = docs.join(spans, F.xxhash64(docs[id_col], docs[text_col]) == F.col("_key"), "left")
+    spans = broadcast_if_small(repeated_spans(docs, id_col, text_col), 40 + 40 * F.size("spans"))
+    joined = docs.join(spans, F.xxhash64(docs[id_col], docs[text_col]) == spans["key"], "left")
     removed = F.arrow_udf(of_batch, "kept binary, n_removed long, n_spans long").asNondeterministic()
-    return joined.withColumn(out_col, removed(docs[text_col].cast("binary"), F.col("spans"))).drop("_key", "spans")
+    return joined.select(*[docs[c] for c in docs.columns if c != out_col], removed(docs[text_col].cast("binary"), spans["spans"]).alias(out_col))

@@ -129,7 +129,7 @@ def check_repeats_removed(docs):
 @pytest.mark.parametrize("per_anchor", [1, 20_000])
 def test_repeated_strings_are_removed_like_brute_force(docs, monkeypatch, per_anchor):
     monkeypatch.setattr(substrings, "PIECES_PER_ANCHOR", per_anchor)
-    check_repeats_removed(docs)
+    check_repeats_removed(docs.withColumn("spans", F.lit(1)).withColumn("_key", F.lit("x")))
 
 
 @pytest.mark.parametrize("copies", [2, 30])
