@@ -5,6 +5,7 @@ Each job applies one operator of this package to a whole table and returns its r
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,9 +63,13 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
                         F.sha2("kept.kept", 256).alias("kept_sha256"))
 
 
-def documents_with_surrogates(spark: SparkSession, source_dir: str, key: str = "change-me") -> DataFrame:
-    """Every document with its personal data replaced by surrogates, and how many there were."""
-    replaced = surrogates.replace_personal_data(table(spark, source_dir, "documents"), key)
+def documents_with_surrogates(spark: SparkSession, source_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced by surrogates, and how many there were.
+
+    Who knows the key can recompute the surrogates.  Give a secret one to get the same surrogates in every run;
+    without it each run draws its own.
+    """
+    replaced = surrogates.replace_personal_data(table(spark, source_dir, "documents"), key or secrets.token_hex(16))
     return replaced.select("doc_id", "text", "n_replaced")
 
 
