@@ -88,5 +88,6 @@ def top_values_of_span(sketches: DataFrame, column: str, k: int, count_name: str
     As long as the span has no more distinct values than the sketches track, counts are exact; beyond, each is
     too high by at most 4 * rows / tracked.
     """
-    merged = sketches.agg(F.expr("approx_top_k_combine(sketch)").alias("sketch"))
+    # grouped by a constant: without a group, a task that holds no sketch would have to send an empty one, which fails
+    merged = sketches.groupBy(F.lit("all")).agg(F.expr("approx_top_k_combine(sketch)").alias("sketch"))
     return merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {k})"))).toDF(column, count_name)

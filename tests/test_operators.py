@@ -81,6 +81,14 @@ def test_sketches_of_months_are_merged_within_their_error(spark):
         assert all(p in dict(found) for p, n in exact.items() if n > sorted(exact.values())[-6] + error)
 
 
+def test_sketches_are_merged_when_tasks_have_none(spark):
+    df = spark.createDataFrame([(m, p) for m in (1, 2) for p in "aab"], "month int, product string")
+    sketches = approx.frequent_value_sketches(df, "month", "product").coalesce(1)
+    spread = sketches.unionByName(sketches.where("month > 2").repartition(5))
+    assert rows(approx.top_values_of_span(spread, "product", 2)) == [("a", 4), ("b", 2)]
+    assert rows(approx.top_values_of_span(spread.where("month > 2"), "product", 2)) == []
+
+
 def test_sequence_keys_dense_with_hot_ties(spark):
     # one value holds a third of the rows, many identical copies, plus NULLs that sort last
     data = [("b",)] * 300 + [(f"k{i:03d}",) for i in range(500)] + [(None,)] * 100 + [("a",)] * 100
