@@ -10,13 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import month_index, month_start
@@ -82,13 +81,24 @@ def order_cancellation_model(order_headers: DataFrame, orderdetails: DataFrame,
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
     ])
-    model = pipe.fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
+    risk = _failure_risk(pipe.fit(train))
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="risk").evaluate(test.select("label", risk.alias("risk")))
     open_orders = feats.where(F.col("status").isin(OPEN_STATUSES))
-    scored = model.transform(open_orders).select(
-        "orderNumber", "customerNumber", "status",
-        vector_to_array("probability")[1].alias("cancel_probability"))
-    return scored, auc
+    return open_orders.select("orderNumber", "customerNumber", "status", risk.alias("cancel_probability")), auc
+
+
+def _failure_risk(model: PipelineModel) -> Column:
+    """The fitted probability as a column over the features.
+
+    The model's own ``transform`` sends its training summary along, and with it the session, which can't be
+    sent any more once any query of the session was observed.
+    """
+    _, scaler, fitted = model.stages
+    margin = F.lit(float(fitted.intercept))
+    for name, weight, mean, std in zip(FEATURES, fitted.coefficients, scaler.mean, scaler.std):
+        if std:
+            margin += F.lit(float(weight)) * ((F.col(name) - F.lit(float(mean))) / F.lit(float(std)))
+    return 1 / (1 + F.exp(-margin))
 
 
 def monthly_office_revenue(fact_sales: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 import datetime as dt
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from starforge.jobs import analytics, reports
 from starforge.operators.approx import bernoulli_sample
-from starforge.plans.models import monthly_revenue_forecast
+from starforge.plans.models import monthly_revenue_forecast, order_cancellation_model
 
 
 def test_sample_does_not_depend_on_partitions_and_draws_repeated_rows_one_by_one(spark):
@@ -37,6 +38,22 @@ def test_models_score_every_row_once_and_repeat(spark, data_root):
     assert all((r.recency_days is None) == (r.frequency == 0) for r in segments if r.frequency == 0)
 
 
+def test_cancellation_model_scores_in_a_session_that_observed_a_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    day = dt.date(2024, 1, 1)
+    # orders of customer 2 fail, the others are shipped; every tenth order is open
+    heads = [(n, day, day, "On Hold" if n % 10 == 0 else "Cancelled" if n % 3 == 2 else "Shipped", n % 3) for n in range(300)]
+    lines = [(n, 9 if n % 3 == 2 else 1, 10.0) for n in range(300)]
+    scored, auc = order_cancellation_model(
+        spark.createDataFrame(heads, "orderNumber long, orderDate date, requiredDate date, status string, customerNumber long"),
+        spark.createDataFrame(lines, "orderNumber long, quantityOrdered long, priceEach double"),
+        spark.createDataFrame([(0, 5.0), (1, 5.0), (2, 5.0)], "customerNumber long, creditLimit double"))
+    found = scored.collect()
+    assert seen.get == {"n": 3} and auc == 1.0 and len(found) == 30
+    assert all((r.cancel_probability > 0.5) == (r.customerNumber == 2) for r in found)
+
+
 def test_product_line_matrix_adds_up_to_all_revenue(spark, data_root):
     for name in ("odd", "sf0.001"):
         src = f"{data_root}/{name}"
