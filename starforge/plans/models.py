@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import month_index, month_start
-from starforge.plans.reports import order_lines_joined
 from starforge.session import ensure_checkpoint_dir
 
 # Outcomes counted as a failed order, statuses of orders still open, and of closed ones.
@@ -144,10 +143,10 @@ def monthly_revenue_forecast(fact_sales: DataFrame, horizon: int = 3) -> DataFra
 def customer_segment_features(customers: DataFrame, order_headers: DataFrame, orderdetails: DataFrame,
                               payments: DataFrame, as_of: dt.date = SEGMENT_AS_OF) -> DataFrame:
     """Frequency, recency (NULL without an order), value and credit use per distinct customer number."""
-    pairs = order_lines_joined(order_headers, orderdetails).where(F.col("customerNumber").isNotNull())
-    per = pairs.groupBy("customerNumber").agg(
-        F.count_distinct("orderNumber").alias("orders"), F.max("orderDate").alias("last_order"),
-        F.sum("line_amount").alias("revenue"))
+    # one row per order before headers are joined, so lines are not moved again to their customer
+    amounts = orderdetails.groupBy("orderNumber").agg(F.sum(F.col("quantityOrdered") * F.col("priceEach")).alias("amount"))
+    per = (order_headers.where(F.col("customerNumber").isNotNull()).join(amounts, "orderNumber").groupBy("customerNumber")
+           .agg(F.count_distinct("orderNumber").alias("orders"), F.max("orderDate").alias("last_order"), F.sum("amount").alias("revenue")))
     paid = payments.groupBy("customerNumber").agg(F.sum("amount").alias("paid"))
     lim = (customers.where(F.col("customerNumber").isNotNull()).groupBy("customerNumber")
            .agg(F.max("creditLimit").alias("credit_limit")))
