@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 DISTINCT_RSD = 0.02
 # Groups whose estimate falls below this are recounted exactly.
 EXACT_BELOW = 200
+# Tasks that share the values of one group.
+TASKS_PER_GROUP = 4
 
 
 def approx_distinct_per_group(df: DataFrame, group_cols: Sequence[str], column: str, name: str,
@@ -27,7 +29,9 @@ def approx_distinct_per_group(df: DataFrame, group_cols: Sequence[str], column:
     about ``exact_below`` per group, so the recount stays small.
     """
     g = list(group_cols)
-    est = df.groupBy(*g).agg(F.approx_count_distinct(column, rsd).alias("__est"))
+    # a sketch takes kilobytes, so a task gets the values of some groups only; a hot group is shared by several tasks
+    dealt = df.select(*g, column).repartition(*g, F.pmod(F.xxhash64(column), F.lit(TASKS_PER_GROUP)))
+    est = dealt.groupBy(*g).agg(F.approx_count_distinct(column, rsd).alias("__est"))
     small = est.where(F.col("__est") < exact_below).select(*g)
     exact = (df.join(small, g, "left_semi").select(*g, column).distinct()
              .groupBy(*g).agg(F.count(F.lit(1)).alias("__exact")))
