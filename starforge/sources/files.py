@@ -45,8 +45,8 @@ def load_csv(spark: SparkSession, path: str, column_types: Mapping[str, str] | N
 
 
 def stage_delimited(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headerless pipe-delimited text (one folder of part files)."""
-    df.write.mode("overwrite").options(**STAGE_OPTIONS).csv(path)
+    """Write ``df`` as headerless pipe-delimited text (one folder of compressed part files)."""
+    df.write.mode("overwrite").options(**STAGE_OPTIONS, compression="gzip").csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
