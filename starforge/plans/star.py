@@ -123,8 +123,10 @@ def fact_payments(payments: DataFrame, dim_customer_df: DataFrame, dim_date_df:
     """Payments with calendar and customer keys; payments that resolve neither are dropped."""
     _check(variant)
     base = payments.select("customerNumber", "checkNumber", "paymentDate", "amount")
-    with_cust = lookup(base, dim_customer_df, "customerNumber", ["CustomerKey"],
-                       null_safe=(variant == "etl"), how="inner")
+    with_cust = lookup(base, dim_customer_df, "customerNumber", ["CustomerKey"], how="inner")
+    if variant == "etl":  # payments without a customer number match all customers without one, where they are read
+        unnumbered = base.where("customerNumber is null").withColumn("CustomerKey", F.lit(None).cast("long"))
+        with_cust = with_cust.unionByName(add_unnumbered(unnumbered, dim_customer_df, "customerNumber", "CustomerKey", ["CustomerKey"]))
     with_date = lookup_date_keys(with_cust, dim_date_df, {"PaymentDateKey": "paymentDate"})
     return (with_date.where(F.col("PaymentDateKey").isNotNull() & F.col("CustomerKey").isNotNull())
             .select(*FACT_PAYMENTS_COLUMNS))
