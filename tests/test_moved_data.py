@@ -1,12 +1,13 @@
 """What jobs move between tasks and keep in memory, on small made-up rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from small_tables import write_small_tables
 from starforge.jobs.common import raw_tables
 from starforge.operators.approx import approx_distinct_per_group
 from starforge.plans import reports, star
-from starforge.plans.warehouse import StarStore, build_star, refresh_incremental
+from starforge.plans.warehouse import StarStore, backfill_orders, build_star, differing_orders, refresh_incremental
 from starforge.sources.files import stage_delimited
 
 
@@ -83,3 +84,31 @@ def test_distinct_estimates_deal_groups_to_tasks_first(raw):
 def test_staged_text_is_compressed(raw, tmp_path):
     stage_delimited(raw["offices"], str(tmp_path / "stage"))
     assert list((tmp_path / "stage").glob("*.csv.gz")) and not list((tmp_path / "stage").glob("*.csv"))
+
+
+def test_stored_orders_are_compared_without_joining_their_lines(raw, spark, tmp_path, monkeypatch):
+    store = StarStore(spark, "t_compared", str(tmp_path / "star"))
+    build_star(raw, store)
+    plans, put = [], store.recreate
+    monkeypatch.setattr(store, "recreate", lambda table, df: (plans.append(physical(df)), put(table, df))[1])
+    backfill_orders(raw, store)
+    assert len(plans) == 1 and plans[0].count("hashpartitioning(orderNumber") == 1
+
+
+def test_differing_orders_show_whatever_the_stored_rows_are(raw, spark, tmp_path):
+    orders = raw["order_headers"].unionAll(raw["order_headers"].where("orderNumber = 1").selectExpr("* except (status)", "'Disputed' as status").select(*raw["order_headers"].columns))
+    dims = build_star({**raw, "order_headers": orders}, StarStore(spark, "t_differing", str(tmp_path / "star")))
+    sides = [dims[d] for d in ("dim_product", "dim_customer", "dim_employee", "dim_date")]
+    full = star.fact_sales(orders, raw["orderdetails"], *sides, keep_order_month=True)
+
+    def found(stored):
+        return {r[0] for r in differing_orders(*star.sales_halves(orders, raw["orderdetails"], *sides), stored).collect()}
+
+    assert full.where("orderNumber = 1").count() == 6 and found(full) == set()
+    assert found(full.where("orderNumber != 2")) == {2}
+    assert found(full.unionAll(full.where("orderNumber = 3"))) == {3}
+    assert found(full.unionAll(full.where("orderNumber = 4").withColumn("orderNumber", F.lit(None).cast("long")))) == {None}
+    assert found(full.withColumn("CustomerKey", F.expr("if(orderNumber = 2, null, CustomerKey)"))) == {2}
+    # as many rows of each header and of each line as before, but paired otherwise
+    crossed = full.where("orderNumber != 1 or orderLineNumber = 3 or (orderStatus = 'Shipped') = (orderLineNumber = 1)")
+    assert found(crossed.unionAll(crossed.where("orderNumber = 1 and orderLineNumber != 3"))) == {1}
