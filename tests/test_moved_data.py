@@ -112,3 +112,9 @@ def test_differing_orders_show_whatever_the_stored_rows_are(raw, spark, tmp_path
     # as many rows of each header and of each line as before, but paired otherwise
     crossed = full.where("orderNumber != 1 or orderLineNumber = 3 or (orderStatus = 'Shipped') = (orderLineNumber = 1)")
     assert found(crossed.unionAll(crossed.where("orderNumber = 1 and orderLineNumber != 3"))) == {1}
+
+
+def test_product_lines_are_found_without_moving_the_sales(raw):
+    dims = star.build_dimensions(raw)
+    by_line = reports.product_line_profitability(star.sales_fact_plan(raw, "elt", dims), dims["dim_product"])
+    assert "hashpartitioning(ProductKey" not in physical(by_line)
