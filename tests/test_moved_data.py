@@ -1,15 +1,19 @@
 """What jobs move between tasks and keep in memory, on small made-up rows."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from small_tables import write_small_tables
+from small_tables import FEB1, write_small_tables
 from starforge.jobs.common import raw_tables
 from starforge.operators.approx import approx_distinct_per_group
 from starforge.plans import reports, star
 from starforge.plans.warehouse import StarStore, backfill_orders, build_star, differing_orders, refresh_incremental
 from starforge.sources.files import stage_delimited
 
+JAN1 = dt.date(2024, 1, 1)
+
 
 @pytest.fixture
 def raw(spark, tmp_path):
@@ -118,3 +122,11 @@ def test_product_lines_are_found_without_moving_the_sales(raw):
     dims = star.build_dimensions(raw)
     by_line = reports.product_line_profitability(star.sales_fact_plan(raw, "elt", dims), dims["dim_product"])
     assert "hashpartitioning(ProductKey" not in physical(by_line)
+
+
+def test_revenue_matrix_sums_by_line_where_orders_meet_their_lines(raw):
+    matrix = reports.product_line_revenue_matrix(raw["order_headers"], raw["orderdetails"], raw["products"])
+    assert "BroadcastHashJoin [productCode" in physical(matrix)
+    assert sorted(map(str, (r.asDict() for r in matrix.select("order_month", "cars", "trains", "no_line").collect()))) == sorted(map(str, [
+        {"order_month": JAN1, "cars": 30.0, "trains": 4.0, "no_line": 10.0}, {"order_month": FEB1, "cars": 61.0, "trains": 0.0, "no_line": 0.0},
+        {"order_month": None, "cars": 1.0, "trains": 0.0, "no_line": 0.0}]))
