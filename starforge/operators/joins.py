@@ -107,7 +107,7 @@ def lookup_date_keys(df: DataFrame, dim_date: DataFrame, roles: Mapping[str, str
     """One calendar lookup per role: ``{new_key_column: date_column_of_df}``.
 
     Both sides are compared as dates; dates outside the calendar give NULL.
-    The calendar has one row per day, whatever the number of orders.
+    The calendar has one row per day, whatever the number of orders, so it is sent to every executor.
     """
     base = dim_date.select(F.col(date_col).cast("date").alias("d"), F.col(key_col).alias("k"))
     for new_col, src in roles.items():
@@ -116,7 +116,7 @@ def lookup_date_keys(df: DataFrame, dim_date: DataFrame, roles: Mapping[str, str
         probe = df.withColumn("__probe_date", F.col(src).cast("date"))
         cond = (probe["__probe_date"].eqNullSafe(cal["__cal_date"]) if null_safe
                 else probe["__probe_date"] == cal["__cal_date"])
-        df = (probe.join(cal, cond, "left")
+        df = (probe.join(F.broadcast(cal), cond, "left")
               .withColumnRenamed("__cal_key", new_col)
               .drop("__cal_date", "__probe_date"))
     return df
