@@ -48,6 +48,8 @@ FACT_SALES_COLUMNS = ["OrderDateKey", "ShippedDateKey", "ProductKey", "CustomerK
 
 # Hidden partition column of the stored sales fact: first day of the order month.
 ORDER_MONTH = "order_month"
+# Order lines whose files hold at most so many bytes are gathered by month before they are stored.
+GATHERED_FILE_BYTES = 16 * 1024 * 1024
 # The columns of a stored sales row, besides the order number, that its order header and its order line decide.
 SALES_HEAD_COLUMNS = ["OrderDateKey", "ShippedDateKey", "CustomerKey", "EmployeeKey", "OfficeKey", "orderStatus", ORDER_MONTH]
 SALES_LINE_COLUMNS = ["ProductKey", "orderLineNumber", "quantityOrdered", "priceEach", "totalLineAmount", "profit"]
@@ -184,14 +186,15 @@ def fact_sales(orders: DataFrame, orderdetails: DataFrame, dim_product_df: DataF
     brings the rows of a month together, so that they are written to few files.
 
     Whole fact rows are never moved for a lookup: keys are looked up on the
-    headers and on the lines before these are joined.  Where months are
-    gathered, columns that can be had afterwards are not moved either: product
+    headers and on the lines before these are joined.  For a fact that is stored,
+    columns that can be had afterwards are not moved either: product
     keys and prices, unless the product table is large, the amounts, and the
     copies of orders without a customer number, which match every customer
     without one.
     """
     _check(variant)
     null_safe = variant == "etl"
+    stored = keep_order_month or gather_months
     customer_keys = ["CustomerKey", "EmployeeKey", "OfficeKey"]
     customers = customer_rep_lookup(dim_customer_df, dim_employee_df, variant)
     send_products = files_are_small(dim_product_df)
@@ -208,19 +211,29 @@ def fact_sales(orders: DataFrame, orderdetails: DataFrame, dim_product_df: DataF
     heads = _sales_heads(orders, customers, dim_date_df)
     if null_safe:
         heads = heads.where(F.col("OrderDateKey").isNotNull())
-    if null_safe and not gather_months:
+    if null_safe and not stored:
         heads = with_unnumbered(heads)
     lines = orderdetails.select("orderNumber", "productCode", "quantityOrdered", "priceEach", "orderLineNumber")
-    late_products = gather_months and send_products
+    late_products = stored and send_products
     pairs = heads.join(lines if late_products else with_product(lines), "orderNumber", "inner")
     if gather_months:
         pairs = pairs.hint("rebalance", ORDER_MONTH)  # AQE splits large months and merges small ones
     if late_products:
         pairs = with_product(pairs)
-    if null_safe and gather_months:
+    if null_safe and stored:
         pairs = with_unnumbered(pairs)
     pairs = _with_amounts(pairs)
-    return pairs.select(*FACT_SALES_COLUMNS, *([ORDER_MONTH] if keep_order_month or gather_months else []))
+    return pairs.select(*FACT_SALES_COLUMNS, *([ORDER_MONTH] if stored else []))
+
+
+def sales_to_store(orders: DataFrame, orderdetails: DataFrame, dims: dict[str, DataFrame], variant: str = "elt") -> DataFrame:
+    """The sales fact with its order month, as it is written to month partitions.
+
+    Few lines are gathered by month, for few files.  Many lines are written by the tasks that join them to their
+    orders: each of these holds enough rows of every month for a file, and the fact is not moved a second time.
+    """
+    return fact_sales(orders, orderdetails, dims["dim_product"], dims["dim_customer"], dims["dim_employee"], dims["dim_date"], variant,
+                      keep_order_month=True, gather_months=files_are_small(orderdetails, GATHERED_FILE_BYTES))
 
 
 def build_dimensions(raw: dict[str, DataFrame], variant: str = "elt") -> dict[str, DataFrame]:

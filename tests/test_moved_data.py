@@ -45,6 +45,19 @@ def test_stored_sales_move_lines_to_their_order_and_month_only(raw, spark, tmp_p
         assert "profit" not in moved and "totalLineAmount" not in moved
 
 
+def test_many_sales_are_stored_where_orders_meet_their_lines(raw, spark, tmp_path, monkeypatch):
+    for variant in star.VARIANTS:
+        few = build_star(raw, StarStore(spark, f"t_few_{variant}", str(tmp_path / f"few_{variant}")), variant)
+        assert "RebalancePartitions" in star.sales_to_store(raw["order_headers"], raw["orderdetails"], few, variant)._jdf.queryExecution().optimizedPlan().toString()
+        with monkeypatch.context() as patch:
+            patch.setattr(star, "GATHERED_FILE_BYTES", 0)
+            many = build_star(raw, StarStore(spark, f"t_many_{variant}", str(tmp_path / f"many_{variant}")), variant)
+            fact = star.sales_to_store(raw["order_headers"], raw["orderdetails"], many, variant)
+        assert "RebalancePartitions" not in fact._jdf.queryExecution().optimizedPlan().toString()
+        assert "hashpartitioning(productCode" not in physical(fact)
+        assert rows(many["fact_sales"]) == rows(few["fact_sales"]) != []
+
+
 def test_orders_without_customer_number_meet_all_such_customers(raw, spark, tmp_path):
     orders = raw["order_headers"].selectExpr("* except (customerNumber)", "if(orderNumber = 2, null, customerNumber) as customerNumber")
     tables = {**raw, "order_headers": orders, "customers": raw["customers"].unionAll(raw["customers"].where("customerNumber is null"))}
