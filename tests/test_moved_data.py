@@ -58,6 +58,18 @@ def test_many_sales_are_stored_where_orders_meet_their_lines(raw, spark, tmp_pat
         assert rows(many["fact_sales"]) == rows(few["fact_sales"]) != []
 
 
+def test_monthly_revenue_counts_orders_in_parts_that_do_not_grow(raw, monkeypatch):
+    monkeypatch.setattr(reports, "ORDER_PART_BYTES", 50)
+    dims = star.build_dimensions(raw)
+    halves = star.sales_halves(raw["order_headers"], raw["orderdetails"], *[dims[d] for d in ("dim_product", "dim_customer", "dim_employee", "dim_date")])
+    monthly = reports.monthly_revenue_by_office(*halves)
+    parts = 1 + reports.file_bytes(halves[1]) // 50
+    assert parts > 8 and physical(monthly).count(f", {parts}), REPARTITION_BY_NUM") == 2
+    assert "Aggregate [orderNumber" in monthly._jdf.queryExecution().optimizedPlan().toString().split("Join Inner")[1]
+    fact = star.sales_fact_plan(raw, "elt", dims)
+    assert sum(r.lines for r in monthly.collect()) == fact.count()
+
+
 def test_orders_without_customer_number_meet_all_such_customers(raw, spark, tmp_path):
     orders = raw["order_headers"].selectExpr("* except (customerNumber)", "if(orderNumber = 2, null, customerNumber) as customerNumber")
     tables = {**raw, "order_headers": orders, "customers": raw["customers"].unionAll(raw["customers"].where("customerNumber is null"))}
